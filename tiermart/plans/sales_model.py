@@ -255,6 +255,20 @@ def trailing_customers_by_month(model: MetricModel) -> DataFrame:
                        order_by=[_asc_nulls_last("order_month")])
 
 
+def revenue_by_year(model: MetricModel) -> DataFrame:
+    """Revenue, orders and customers per order year, years ascending."""
+    return model.query(["total_revenue", "order_count", "unique_customers"], ["order_year"],
+                       order_by=[_asc_nulls_last("order_year")])
+
+
+def trailing_customers_by_segment_month(model: MetricModel) -> DataFrame:
+    """The seven-day measure per segment, at each (month, segment)'s last
+    order date; the segment partitions the range, the month only picks the
+    anchor day."""
+    return model.query(["last_order_date", "t7d_customers"], ["order_month", "market_segment"],
+                       order_by=[_asc_nulls_last("order_month"), _asc_nulls_last("market_segment")])
+
+
 def by_terms(model: MetricModel) -> DataFrame:
     """Revenue and AOV by industry and country, requested by synonyms."""
     return model.query_terms(["Revenue", "aov"], ["INDUSTRY", "country"],
@@ -302,4 +316,6 @@ approx_customers_by_nation_job = _job(approx_customers_by_nation)
 trailing_customers_by_day_job = _job(trailing_customers_by_day)
 trailing_customers_by_month_job = _job(trailing_customers_by_month)
 by_terms_job = _job(by_terms)
+revenue_by_year_job = _job(revenue_by_year)
+trailing_customers_by_segment_month_job = _job(trailing_customers_by_segment_month)
 formatted_segment_kpis_job = _job(formatted_segment_kpis)
