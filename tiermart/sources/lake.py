@@ -4,6 +4,15 @@ A ``Lakehouse`` is a root folder with one namespace per layer (bronze,
 silver, gold). Tables are parquet folders registered in the session catalog
 as external tables, with a comment and properties.
 
+A ``BucketedTable`` is the layout for keyed tables too large to rewrite per
+update: rows are hash-partitioned into bucket folders by key, and a merge
+rewrites only the buckets its changes touch (Spark's dynamic partition
+overwrite), so an update costs what it touches, not the table size. Each
+bucket is replaced as a unit at commit. The merge keeps the latest row per
+key by a total order, which is idempotent and order-insensitive, so a batch
+re-run after a failure, even one that left some buckets committed, yields
+the same table.
+
 A ``SnapshotTable`` holds a keyed table that is rewritten as a whole: each
 write goes to a new numbered version folder, and readers only ever see the
 highest version that finished writing (Spark's committer leaves ``_SUCCESS``
@@ -20,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pyspark.sql import functions as F
+
 from tiermart.sources import fs
 
 LAYERS = ("bronze", "silver", "gold")
@@ -173,3 +184,59 @@ class SnapshotTable:
         base = self.read_or_empty(changes.schema)
         self.write_next(merge_latest(base, changes, keys, order_by), cluster_by)
         return self.read(schema=changes.schema)
+
+
+class BucketedTable:
+    """A keyed table in hash-bucket folders; merges rewrite touched buckets."""
+
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = tuple(keys)
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        """True once a merge has committed at least one bucket folder."""
+        prefix = self.BUCKET + "="
+        return any(n.startswith(prefix) for n in fs.list_names(self.spark, self.path, dirs_only=True))
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Current rows (without the bucket column); empty if never written."""
+        if not self.exists():
+            return self.spark.createDataFrame([], schema)
+        with_bucket = T.StructType([*schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
+        return self.spark.read.schema(with_bucket).parquet(self.path).select(*schema.fieldNames())
+
+    def merge(
+        self,
+        changes: DataFrame,
+        order_by: Sequence[str],
+        cluster_by: Sequence[str] = (),
+    ) -> None:
+        """Upsert ``changes``: only buckets holding a changed key are read and
+        rewritten; the scan of the table is pruned to those buckets."""
+        from tiermart.operators.latest import merge_latest
+
+        columns = changes.columns
+        incoming = changes.withColumn(self.BUCKET, self.bucket_of())
+        if self.exists():
+            touched = incoming.select(self.BUCKET).distinct()
+            current = self.spark.read.schema(incoming.schema).parquet(self.path)
+            base = current.join(touched, self.BUCKET, "left_semi").select(*columns, self.BUCKET)
+        else:
+            base = self.spark.createDataFrame([], incoming.schema)
+        merged = merge_latest(base, incoming, (self.BUCKET, *self.keys), order_by)
+        merged = merged.repartition(self.BUCKET)
+        if cluster_by:
+            merged = merged.sortWithinPartitions(*cluster_by)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.BUCKET)
+            .parquet(self.path)
+        )

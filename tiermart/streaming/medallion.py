@@ -64,24 +64,24 @@ def silver_streams_from_bronze(spark: SparkSession, lake: Lakehouse, sources: Se
     return out
 
 
-def start_silver(lake: Lakehouse, streams: dict[str, DataFrame], trigger: str = AVAILABLE_NOW
-                 ) -> tuple[dict[str, StreamingQuery], dict[str, SilverFlow]]:
-    flows = {s: SilverFlow(lake, SPECS[s]) for s in streams}
+def start_silver(lake: Lakehouse, streams: dict[str, DataFrame], trigger: str = AVAILABLE_NOW,
+                 buckets: int | None = None) -> tuple[dict[str, StreamingQuery], dict[str, SilverFlow]]:
+    flows = {s: SilverFlow(lake, SPECS[s], buckets) for s in streams}
     queries = {s: flows[s].start(streams[s], trigger) for s in streams}
     return queries, flows
 
 
-def current_silver(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
-    """Current silver snapshots by silver name (empty if never written)."""
+def current_silver(spark: SparkSession, lake: Lakehouse, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Current silver tables by silver name (empty if never written)."""
     return {
-        spec.silver: lake.snapshot("silver", spec.silver).read_or_empty(schema_of(spec.source))
+        spec.silver: SilverFlow(lake, spec, buckets).read(schema_of(spec.source))
         for spec in SPECS.values()
     }
 
 
-def refresh_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
+def refresh_gold(spark: SparkSession, lake: Lakehouse, buckets: int | None = None) -> dict[str, DataFrame]:
     """Rebuild the dimensions and the fact from current silver, publish them."""
-    built = gold_tables(current_silver(spark, lake))
+    built = gold_tables(current_silver(spark, lake, buckets))
     return {
         name: lake.materialize(df, "gold", name, GOLD_CLUSTER_BY[name], comment=f"Gold {name}")
         for name, df in built.items()
@@ -97,9 +97,10 @@ class RunningPipeline:
     bronze: dict[str, StreamingQuery]
     silver: dict[str, StreamingQuery]
     flows: dict[str, SilverFlow]
+    buckets: int | None = None
 
     def refresh_gold(self) -> dict[str, DataFrame]:
-        return refresh_gold(self.spark, self.lake)
+        return refresh_gold(self.spark, self.lake, self.buckets)
 
     def stop(self) -> None:
         for q in [*self.bronze.values(), *self.silver.values()]:
@@ -113,28 +114,30 @@ def refresh(
     lake: Lakehouse,
     trigger: str = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame | RunningPipeline:
     """One incremental update of every layer, in dependency order.
 
     Returns ``layer, table_name, row_count`` per published table when the
-    trigger drains and stops; a running pipeline otherwise.
+    trigger drains and stops; a running pipeline otherwise. ``buckets`` picks
+    the bucketed silver layout (see ``tiermart.streaming.silver``).
     """
     bronze = start_bronze(spark, source_dir, lake, MEDALLION_SOURCES, trigger, max_files_per_trigger)
     if trigger != AVAILABLE_NOW:
         streams = silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES, max_files_per_trigger)
-        queries, flows = start_silver(lake, streams, trigger)
-        return RunningPipeline(spark, lake, bronze, queries, flows)
+        queries, flows = start_silver(lake, streams, trigger, buckets)
+        return RunningPipeline(spark, lake, bronze, queries, flows, buckets)
     await_all(bronze)
     publish_bronze(lake)
     streams = silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES, max_files_per_trigger)
-    queries, flows = start_silver(lake, streams)
+    queries, flows = start_silver(lake, streams, AVAILABLE_NOW, buckets)
     await_flows(queries, flows)
     for flow in flows.values():
         flow.publish()
-    gold = refresh_gold(spark, lake)
+    gold = refresh_gold(spark, lake, buckets)
     counts = [_count(spark.read.parquet(lake.table_path("bronze", s)), layer="bronze", table_name=s)
               for s in MEDALLION_SOURCES]
-    silver = current_silver(spark, lake)
+    silver = current_silver(spark, lake, buckets)
     counts += [_count(silver[SPECS[s].silver], layer="silver", table_name=s) for s in MEDALLION_SOURCES]
     counts += [_count(df, layer="gold", table_name=name) for name, df in gold.items()]
     return _union(counts)
@@ -217,12 +220,13 @@ def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, source_dir: str, source: str, lake: Lakehouse | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
     """Stream one source table into its silver table and return the table."""
     lake = lake or Lakehouse(spark, new_work_dir(spark, "lakehouse"))
-    queries, flows = start_silver(lake, {source: stream_table(spark, source_dir, source, max_files_per_trigger)})
+    stream = stream_table(spark, source_dir, source, max_files_per_trigger)
+    queries, flows = start_silver(lake, {source: stream}, AVAILABLE_NOW, buckets)
     await_flows(queries, flows)
-    return lake.snapshot("silver", SPECS[source].silver).read_or_empty(schema_of(source))
+    return flows[source].read(schema_of(source))
 
 
 def silver_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:

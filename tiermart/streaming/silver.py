@@ -6,14 +6,17 @@ Each micro-batch of a source stream goes through one ``foreachBatch`` call:
 2. a fail rule with a violation aborts the query before anything is written;
 3. the counts are written under the batch id (overwritten on a replay);
 4. drop rules remove their rows;
-5. the surviving rows are merged into the current silver snapshot by key,
-   and the result is written as the version named after the batch id.
-
-Because a version is only written once, replaying a batch after a failure
-changes nothing, and because the merge keeps the latest row per key by a
-total order, the table is the same for any split of the input into batches.
-The merge rewrites the whole table each batch; that keeps readers on a
-complete version at all times.
+5. the surviving rows are merged into the silver table by key.
+
+Two layouts are offered. By default the merged table is written as a new
+version named after the batch id: readers always see a complete version and
+a replayed batch is skipped, at the price of rewriting the whole table each
+batch. With ``buckets`` set, the table lives in hash-bucket folders and a
+batch rewrites only the buckets its keys fall in, so the cost of a batch
+follows its size rather than the table's; the merge is idempotent, so a
+replayed batch leaves the table unchanged. Either way the latest row per key
+is kept by a total order, so the table is the same for any split of the
+input into batches.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiermart.operators.latest import merge_latest
 from tiermart.operators.quality import RuleViolation, expect_or_drop, raise_on_failures, rule_metrics
 from tiermart.plans.order_system import TableSpec
-from tiermart.sources.lake import Lakehouse
+from tiermart.sources.lake import BucketedTable, Lakehouse
 from tiermart.streaming.bronze import AVAILABLE_NOW, apply_trigger
 
 METRICS_TABLE = "rule_metrics"
@@ -34,10 +37,14 @@ METRICS_TABLE = "rule_metrics"
 class SilverFlow:
     """Keeps one silver table in line with a stream of its source rows."""
 
-    def __init__(self, lake: Lakehouse, spec: TableSpec):
+    def __init__(self, lake: Lakehouse, spec: TableSpec, buckets: int | None = None):
         self.lake = lake
         self.spec = spec
         self.snapshot = lake.snapshot("silver", spec.silver)
+        self.bucketed = (
+            BucketedTable(lake.spark, lake.table_path("silver", spec.silver), spec.keys, buckets)
+            if buckets else None
+        )
         self.failure: RuleViolation | None = None
 
     def metrics_path(self, batch_id: int) -> str:
@@ -45,7 +52,7 @@ class SilverFlow:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if self.snapshot.is_complete(version):
+        if self.bucketed is None and self.snapshot.is_complete(version):
             return  # replay of a batch that already committed
         spark = batch.sparkSession
         batch = batch.persist()
@@ -64,6 +71,10 @@ class SilverFlow:
                 .parquet(self.metrics_path(batch_id))
             )
             kept = expect_or_drop(batch, self.spec.rules)
+            if self.bucketed is not None:
+                self.bucketed.merge(kept, self.spec.order_by, self.spec.cluster_by)
+                self.publish()
+                return
             base = self.snapshot.read_or_empty(batch.schema, below=version)
             merged = merge_latest(base, kept, self.spec.keys, self.spec.order_by)
             self.snapshot.write(merged, version, self.spec.cluster_by)
@@ -72,9 +83,13 @@ class SilverFlow:
             batch.unpersist()
 
     def publish(self, version: int | None = None) -> None:
-        v = self.snapshot.latest_version() if version is None else version
-        if v is not None:
-            self.lake.publish("silver", self.spec.silver, self.snapshot.version_path(v),
+        if self.bucketed is not None:
+            location = self.bucketed.path if self.bucketed.exists() else None
+        else:
+            v = self.snapshot.latest_version() if version is None else version
+            location = None if v is None else self.snapshot.version_path(v)
+        if location is not None:
+            self.lake.publish("silver", self.spec.silver, location,
                               comment=f"Latest row per key of {self.spec.source}",
                               properties={"layer": "silver", "keys": ",".join(self.spec.keys)})
 
@@ -84,8 +99,11 @@ class SilverFlow:
         )
         return apply_trigger(writer, trigger).start()
 
-    def read(self) -> DataFrame | None:
-        return self.snapshot.read()
+    def read(self, schema) -> DataFrame:
+        """The current table (empty, with ``schema``, if never written)."""
+        if self.bucketed is not None:
+            return self.bucketed.read(schema)
+        return self.snapshot.read_or_empty(schema)
 
 
 def await_flows(queries: dict[str, StreamingQuery], flows: dict[str, SilverFlow]) -> None:
