@@ -167,11 +167,21 @@ BATCH_MODEL_KEYS = {
 }
 
 
+def create_bronze_views(spark: SparkSession, source_dir: str, tables: Sequence[str] = MEDALLION_SOURCES,
+                        prefix: str = "bronze_") -> list[str]:
+    """One pass-through view per source table, hiding where it is stored;
+    Catalyst inlines them, so they cost nothing at query time."""
+    source = SourceTables(spark, source_dir)
+    names = []
+    for name in tables:
+        source.read(name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def batch_build(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFrame:
     """Rebuild the batch models in dependency order; ``model_name, row_count``."""
-    tables = SourceTables(spark, source_dir)
-    for name in MEDALLION_SOURCES:
-        tables.read(name).createOrReplaceTempView(f"bronze_{name}")
+    create_bronze_views(spark, source_dir)
 
     def view_current(source: str) -> DataFrame:
         spec = SPECS[source]
