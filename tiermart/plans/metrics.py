@@ -86,7 +86,7 @@ class Measure:
     order_dimension: str | None = None  # for trailing windows
     days: int = 7
     include_current: bool = False
-    rsd: float = 0.01  # for approximate distinct counts
+    rsd: float = 0.02  # relative standard deviation of approximate distinct counts
     display_name: str = ""
     synonyms: tuple[str, ...] = ()
     joins: tuple[str, ...] = ()

@@ -80,12 +80,21 @@ def current_silver(spark: SparkSession, lake: Lakehouse, buckets: int | None = N
 
 
 def refresh_gold(spark: SparkSession, lake: Lakehouse, buckets: int | None = None) -> dict[str, DataFrame]:
-    """Rebuild the dimensions and the fact from current silver, publish them."""
+    """Rebuild the dimensions and the fact from current silver, publish them.
+
+    The four rebuilds are independent jobs over the same silver tables, so
+    they are submitted together and Spark schedules them side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     built = gold_tables(current_silver(spark, lake, buckets))
-    return {
-        name: lake.materialize(df, "gold", name, GOLD_CLUSTER_BY[name], comment=f"Gold {name}")
-        for name, df in built.items()
-    }
+
+    def rebuild(item):
+        name, df = item
+        return name, lake.materialize(df, "gold", name, GOLD_CLUSTER_BY[name], comment=f"Gold {name}")
+
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        return dict(pool.map(rebuild, built.items()))
 
 
 @dataclass
