@@ -1,18 +1,29 @@
 """Trailing-window distinct counts over calendar days.
 
-Spark rejects distinct aggregates over window frames, and a per-row frame of
-distinct sets would not scale anyway. Instead each distinct (day, value) pair
-is fanned out to the days whose trailing range contains it, and the anchors
-are counted with an ordinary grouped aggregate. The work grows with the
-number of distinct pairs times the window length, and every step is a
-partitioned shuffle; no set of values is ever gathered into one task.
+Spark rejects distinct aggregates over window frames, and per-row frames of
+distinct sets would not scale anyway. Instead the count is built from
+coverage runs:
+
+1. keep each distinct (group, value, day) once;
+2. a day ``d`` makes the value count towards anchors ``d + lo .. d + hi``;
+   per value, consecutive days whose anchor ranges overlap or touch merge
+   into one run covering ``first + lo .. last + hi``;
+3. each run becomes two events on the calendar: +1 where it starts and -1
+   the day after it ends, summed per day;
+4. a running sum over the days then gives, for every anchor, the number of
+   distinct values whose run covers it.
+
+The work is linear in the distinct (value, day) pairs whatever the window
+length. The per-value window holds at most one row per calendar day, so a
+value holding a large share of all rows stays bounded, and the running sum
+holds only event days and anchors, which the calendar bounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,44 +47,39 @@ def trailing_distinct(
     NULL-safely, so a NULL group has its own range.
     """
     parts = list(partition_cols)
-    offsets = (0, days - 1) if include_current else (1, days)
+    lo, hi = (0, days - 1) if include_current else (1, days)
     pairs = (
         df.where(F.col(value_col).isNotNull() & F.col(date_col).isNotNull())
-        .select(*parts, F.col(date_col).cast("date").alias("_day"), F.col(value_col).alias("_value"))
+        .select(*parts, F.col(value_col).alias("_value"), F.col(date_col).cast("date").alias("_day"))
         .distinct()
     )
-    fanned = pairs.select(
-        *parts,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(offsets[0]), F.lit(offsets[1])),
-                lambda k: F.date_add(F.col("_day"), k),
-            )
-        ).alias("_anchor"),
-        "_value",
+    by_value = Window.partitionBy(*parts, "_value").orderBy("_day")
+    gap = F.datediff(F.col("_day"), F.lag("_day").over(by_value))
+    runs = (
+        pairs.withColumn("_new", F.when(gap.isNull() | (gap > days), 1).otherwise(0))
+        .withColumn("_run", F.sum("_new").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*parts, "_value", "_run")
+        .agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
     )
-    a = anchors.select(*parts, F.col(anchor_col).cast("date").alias("_anchor")).distinct()
-    # Keep only fanned rows that land on a requested anchor before counting.
-    cond = F.col("_anchor") == F.col("_a_anchor")
-    a_renamed = a.select(*[F.col(p).alias(f"_a_{p}") for p in parts], F.col("_anchor").alias("_a_anchor"))
-    for p in parts:
-        cond = cond & F.col(p).eqNullSafe(F.col(f"_a_{p}"))
-    hits = (
-        fanned.join(a_renamed, cond, "left_semi")
-        .groupBy(*parts, "_anchor")
-        .agg(F.count_distinct("_value").alias(out_col))
+    events = (
+        runs.select(*parts, F.date_add("_first", lo).alias("_at"), F.lit(1).alias("_delta"))
+        .unionByName(runs.select(*parts, F.date_add("_last", hi + 1).alias("_at"), F.lit(-1).alias("_delta")))
+        .groupBy(*parts, "_at")
+        .agg(F.sum("_delta").alias("_delta"))
+        .withColumn("_anchor_row", F.lit(0))
+    )
+    wanted = (
+        anchors.select(*parts, F.col(anchor_col).cast("date").alias("_at"))
+        .distinct()
+        .select(*parts, "_at", F.lit(0).cast("bigint").alias("_delta"), F.lit(1).alias("_anchor_row"))
     )
-    hits_r = hits.select(*[F.col(p).alias(f"_h_{p}") for p in parts], F.col("_anchor").alias("_h_anchor"), out_col)
-    jcond = F.col("_anchor") == F.col("_h_anchor")
-    for p in parts:
-        jcond = jcond & F.col(p).eqNullSafe(F.col(f"_h_{p}"))
+    # Events on an anchor's own day count for it, so they sort first.
+    by_day = Window.partitionBy(*parts).orderBy("_at", "_anchor_row").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        a.join(hits_r, jcond, "left")
-        .select(
-            *parts,
-            F.col("_anchor").alias(anchor_col),
-            F.coalesce(F.col(out_col), F.lit(0)).cast("bigint").alias(out_col),
-        )
+        events.unionByName(wanted)
+        .withColumn(out_col, F.sum("_delta").over(by_day))
+        .where(F.col("_anchor_row") == 1)
+        .select(*parts, F.col("_at").alias(anchor_col), F.col(out_col).cast("bigint").alias(out_col))
     )
 
 
