@@ -5,6 +5,9 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+import pytest
+
+from tiermart.operators import trailing
 from tiermart.operators.trailing import trailing_distinct
 
 D0 = dt.date(2020, 1, 1)
@@ -15,10 +18,17 @@ events = st.lists(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@pytest.fixture(params=["fan_out", "runs"])
+def plan(request, monkeypatch):
+    """Both plans: fanning days out, and coverage runs."""
+    monkeypatch.setattr(trailing, "FAN_OUT_MAX_DAYS", 31 if request.param == "fan_out" else 0)
+    return request.param
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=events, days=st.integers(1, 10), include_current=st.booleans(),
        anchors=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 50)), min_size=1, max_size=10))
-def test_matches_brute_force(spark, rows, days, include_current, anchors):
+def test_matches_brute_force(spark, plan, rows, days, include_current, anchors):
     data = [(g, v if v < 5 else None, D0 + dt.timedelta(days=d)) for g, v, d in rows]
     df = spark.createDataFrame(data, "g STRING, v INT, d DATE")
     a = spark.createDataFrame([(g, D0 + dt.timedelta(days=d)) for g, d in anchors], "g STRING, at DATE")

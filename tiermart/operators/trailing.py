@@ -1,8 +1,14 @@
 """Trailing-window distinct counts over calendar days.
 
 Spark rejects distinct aggregates over window frames, and per-row frames of
-distinct sets would not scale anyway. Instead the count is built from
-coverage runs:
+distinct sets would not scale anyway. Two plans are used, by window length.
+
+Short windows fan out: each distinct (group, value, day) is sent to the
+anchor days whose range contains it, and anchors are counted with a grouped
+distinct count. The work is the distinct pairs times the window length, all
+of it partitioned; it has the fewest stages, so it wins for a week.
+
+Long windows use coverage runs:
 
 1. keep each distinct (group, value, day) once;
 2. a day ``d`` makes the value count towards anchors ``d + lo .. d + hi``;
@@ -27,6 +33,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Longest window (in days) counted by fanning days out; longer ones use runs.
+FAN_OUT_MAX_DAYS = 31
+
+
 def trailing_distinct(
     df: DataFrame,
     date_col: str,
@@ -53,6 +63,41 @@ def trailing_distinct(
         .select(*parts, F.col(value_col).alias("_value"), F.col(date_col).cast("date").alias("_day"))
         .distinct()
     )
+    wanted_anchors = anchors.select(*parts, F.col(anchor_col).cast("date").alias("_at")).distinct()
+    if days <= FAN_OUT_MAX_DAYS:
+        counted = _fan_out(pairs, wanted_anchors, parts, lo, hi, out_col)
+    else:
+        counted = _runs(pairs, wanted_anchors, parts, lo, hi, days, out_col)
+    return counted.select(*parts, F.col("_at").alias(anchor_col), F.col(out_col).cast("bigint").alias(out_col))
+
+
+def _null_safe_on(parts: Sequence[str], left: str, right: str):
+    cond = F.col(f"{left}_at") == F.col(f"{right}_at")
+    for p in parts:
+        cond = cond & F.col(f"{left}{p}").eqNullSafe(F.col(f"{right}{p}"))
+    return cond
+
+
+def _fan_out(pairs: DataFrame, anchors: DataFrame, parts: list[str], lo: int, hi: int, out_col: str) -> DataFrame:
+    fanned = pairs.select(
+        *[F.col(p).alias(f"_f{p}") for p in parts],
+        F.explode(F.sequence(F.date_add("_day", lo), F.date_add("_day", hi))).alias("_f_at"),
+        "_value",
+    )
+    a = anchors.select(*[F.col(p).alias(f"_a{p}") for p in parts], F.col("_at").alias("_a_at"))
+    hits = (
+        fanned.join(a, _null_safe_on(parts, "_f", "_a"), "left_semi")
+        .groupBy(*[f"_f{p}" for p in parts], "_f_at")
+        .agg(F.count_distinct("_value").alias(out_col))
+    )
+    return (
+        anchors.join(hits, _null_safe_on(parts, "", "_f"), "left")
+        .select(*parts, "_at", F.coalesce(F.col(out_col), F.lit(0)).alias(out_col))
+    )
+
+
+def _runs(pairs: DataFrame, anchors: DataFrame, parts: list[str], lo: int, hi: int, days: int,
+          out_col: str) -> DataFrame:
     by_value = Window.partitionBy(*parts, "_value").orderBy("_day")
     gap = F.datediff(F.col("_day"), F.lag("_day").over(by_value))
     runs = (
@@ -61,25 +106,27 @@ def trailing_distinct(
         .groupBy(*parts, "_value", "_run")
         .agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
     )
+    # Both events of a run come from one pass over the runs.
     events = (
-        runs.select(*parts, F.date_add("_first", lo).alias("_at"), F.lit(1).alias("_delta"))
-        .unionByName(runs.select(*parts, F.date_add("_last", hi + 1).alias("_at"), F.lit(-1).alias("_delta")))
+        runs.select(
+            *parts,
+            F.inline(F.array(
+                F.struct(F.date_add("_first", lo).alias("_at"), F.lit(1).alias("_delta")),
+                F.struct(F.date_add("_last", hi + 1).alias("_at"), F.lit(-1).alias("_delta")),
+            )),
+        )
         .groupBy(*parts, "_at")
         .agg(F.sum("_delta").alias("_delta"))
         .withColumn("_anchor_row", F.lit(0))
     )
-    wanted = (
-        anchors.select(*parts, F.col(anchor_col).cast("date").alias("_at"))
-        .distinct()
-        .select(*parts, "_at", F.lit(0).cast("bigint").alias("_delta"), F.lit(1).alias("_anchor_row"))
-    )
+    wanted = anchors.select(*parts, "_at", F.lit(0).cast("bigint").alias("_delta"), F.lit(1).alias("_anchor_row"))
     # Events on an anchor's own day count for it, so they sort first.
     by_day = Window.partitionBy(*parts).orderBy("_at", "_anchor_row").rowsBetween(Window.unboundedPreceding, 0)
     return (
         events.unionByName(wanted)
         .withColumn(out_col, F.sum("_delta").over(by_day))
         .where(F.col("_anchor_row") == 1)
-        .select(*parts, F.col("_at").alias(anchor_col), F.col(out_col).cast("bigint").alias(out_col))
+        .select(*parts, "_at", out_col)
     )
 
 

@@ -241,10 +241,16 @@ class MetricModel:
 
         rows = self.base_rows(by, base_names)
         aggs = [self._agg_expr(self._measure(n)).alias(n) for n in plain]
+        # A trailing measure reported without its date in the grouping is
+        # anchored at each group's last date, found in the same aggregate.
+        for n in windowed:
+            order_dim = self._measure(n).order_dimension
+            if order_dim not in by:
+                aggs.append(F.max(F.col(order_dim)).alias(f"_anchor_{n}"))
         if aggs:
             out = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
         else:
-            out = rows.select(*by).distinct() if by else rows.agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
+            out = rows.select(*by).distinct()
 
         for n in windowed:
             out = self._join_trailing(out, rows, self._measure(n), by)
@@ -267,17 +273,20 @@ class MetricModel:
         return out
 
     def _join_trailing(self, out: DataFrame, rows: DataFrame, m: Measure, by: list[str]) -> DataFrame:
+        """Attach a trailing measure to the grouped result ``out``.
+
+        Dimensions derived from the date choose the anchor day but do not cut
+        the range; the other grouping dimensions partition it.
+        """
         order_dim = m.order_dimension
         parts = [d for d in by if not self._date_derived(d, order_dim)]
-        if order_dim in by:
-            anchors = rows.select(*by).distinct().withColumn("_anchor", F.col(order_dim))
-        else:
-            anchors = rows.groupBy(*by).agg(F.max(F.col(order_dim)).alias("_anchor"))
+        anchor = F.col(order_dim) if order_dim in by else F.col(f"_anchor_{m.name}")
+        out = out.withColumn("_anchor", anchor)
         counts = trailing_distinct(
             rows,
             date_col=order_dim,
             value_col=m.column,
-            anchors=anchors.select(*parts, "_anchor").distinct(),
+            anchors=out.select(*parts, "_anchor"),
             anchor_col="_anchor",
             days=m.days,
             include_current=m.include_current,
@@ -285,22 +294,13 @@ class MetricModel:
             out_col=m.name,
         )
         c = counts.select(*[F.col(p).alias(f"_c_{p}") for p in parts], F.col("_anchor").alias("_c_anchor"), m.name)
-        cond = F.col("_anchor") == F.col("_c_anchor")
+        cond = F.col("_anchor").eqNullSafe(F.col("_c_anchor"))
         for p in parts:
             cond = cond & F.col(p).eqNullSafe(F.col(f"_c_{p}"))
-        per_group = anchors.join(c, cond, "left").select(
-            *[F.col(d).alias(f"_g_{d}") for d in by],
-            F.coalesce(F.col(m.name), F.lit(0)).cast("bigint").alias(m.name),
+        joined = out.join(c, cond, "left")
+        return joined.withColumn(m.name, F.coalesce(F.col(m.name), F.lit(0)).cast("bigint")).drop(
+            "_anchor", "_c_anchor", f"_anchor_{m.name}", *[f"_c_{p}" for p in parts]
         )
-        if not by:
-            # One row on each side: pair them on a constant key.
-            one = F.lit(1).alias("_one")
-            return out.select("*", one).join(per_group.select("*", one), "_one").drop("_one")
-        gcond = None
-        for d in by:
-            c2 = F.col(d).eqNullSafe(F.col(f"_g_{d}"))
-            gcond = c2 if gcond is None else gcond & c2
-        return out.join(per_group, gcond, "left").drop(*[f"_g_{d}" for d in by])
 
     def query_terms(
         self,
