@@ -116,3 +116,14 @@ def test_formatted_measures_round_trip(spark, sf001):
         scale = {"K": 1e3, "M": 1e6, "B": 1e9, "T": 1e12}.get(t[-1], 1)
         value = float(t[1:-1] if t[-1] in "KMBT" else t[1:]) * scale
         assert abs(value - rev) <= 0.005 * scale
+
+
+def test_materialized_model_answers_like_the_live_one(spark, sf001, scratch):
+    live = sm.load_sales_model(spark, sf001)
+    shared = live.materialize(scratch + "/model")
+    for build in sm.DASHBOARD.values():
+        a = sorted(tuple(str(v) for v in r) for r in build(live).collect())
+        b = sorted(tuple(str(v) for v in r) for r in build(shared).collect())
+        assert a == b, build.__name__
+    assert sorted(tuple(r) for r in sm.trailing_customers_by_month(shared).collect()) == sorted(
+        tuple(r) for r in sm.trailing_customers_by_month(live).collect())

@@ -176,7 +176,7 @@ class MetricModel:
         by_name = {j.name: j for j in self.joins}
         closure: set[str] = set()
         for w in wanted:
-            node = by_name[w]
+            node = by_name.get(w)  # absent once the model is materialized
             while node is not None and node.name not in closure:
                 closure.add(node.name)
                 node = by_name.get(node.parent) if node.parent else None
@@ -314,6 +314,41 @@ class MetricModel:
         ds = [self.resolve(t, "dimension") for t in by]
         return self.query(ms, ds, order_by, limit)
 
+    def materialize(self, path: str) -> MetricModel:
+        """Write the filtered source with every join applied, once, to
+        ``path`` and return the same model over that table.
+
+        Queries against the returned model scan the written rows instead of
+        re-deriving and re-joining the source each time, which is what a
+        dashboard with many widgets over one model wants. The write also cuts
+        the lineage, so a lost executor never recomputes the source.
+        """
+        df = self.source
+        if self.filter:
+            df = df.where(F.expr(self.filter))
+        for j in self.joins:
+            right = j.source
+            if j.broadcast_rows is not None:
+                right = bounded_broadcast(right, j.broadcast_rows)
+            df = df.join(right, df[j.left_on] == right[j.right_on], "left")
+        # Joined tables may share column names (for example their change
+        # sequence); keep the first and suffix the others.
+        seen: dict[str, int] = {}
+        names = []
+        for c in df.columns:
+            seen[c] = seen.get(c, 0) + 1
+            names.append(c if seen[c] == 1 else f"{c}_{seen[c]}")
+        df.toDF(*names).write.mode("overwrite").parquet(path)
+        return MetricModel(
+            name=self.name,
+            source=df.sparkSession.read.parquet(path),
+            joins=(),
+            filter=None,
+            dimensions=self.dimensions,
+            measures=self.measures,
+            unique_columns=self.unique_columns,
+        )
+
     def format(self, df: DataFrame, suffix: str = "_text") -> DataFrame:
         """Add a text rendering of every measure column by its declared format."""
         out = df

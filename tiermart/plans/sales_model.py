@@ -284,6 +284,40 @@ def formatted_segment_kpis(model: MetricModel) -> DataFrame:
     return model.format(df).select("market_segment", *[f"{m}_text" for m in measures])
 
 
+# The dashboard's datasets, by name.
+DASHBOARD = {
+    "kpis": kpis,
+    "revenue_by_month": revenue_by_month,
+    "revenue_by_segment": revenue_by_segment,
+    "revenue_by_status": revenue_by_status,
+    "top_customers": top_customers,
+    "revenue_by_nation": revenue_by_nation,
+    "orders_by_priority": orders_by_priority,
+    "top_customer_segments": top_customer_segments,
+}
+
+
+def refresh_dashboard(model: MetricModel, path: str) -> dict[str, DataFrame]:
+    """Every dashboard dataset from one materialized copy of the model."""
+    shared = model.materialize(path)
+    return {name: build(shared) for name, build in DASHBOARD.items()}
+
+
+def dashboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the dashboard: the model is materialized once and every
+    dataset is computed from it; returns each dataset's row count."""
+    from functools import reduce
+
+    from tiermart.session import new_work_dir
+
+    datasets = refresh_dashboard(load_sales_model(spark, source_dir), new_work_dir(spark, "sales_model"))
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
+        for name, df in datasets.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
 # ---------------------------------------------- jobs over a source folder
 def _job(fn):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
