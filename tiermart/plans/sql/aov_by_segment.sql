@@ -18,4 +18,4 @@ model AS (
   LEFT JOIN cur_customers c ON o.o_custkey = c.c_custkey
   LEFT JOIN nation_ref n ON c.c_nationkey = n.n_nationkey
   WHERE o.o_orderdate >= DATE '1995-01-01')
-SELECT c_mktsegment AS market_segment, CAST(SUM(o_totalprice) AS DOUBLE) / NULLIF(COUNT(DISTINCT o_orderkey), 0) AS avg_order_value FROM model GROUP BY 1
+SELECT c_mktsegment AS market_segment, CAST(SUM(o_totalprice) AS DOUBLE) / NULLIF(COUNT(DISTINCT o_orderkey), 0) AS avg_order_value FROM model GROUP BY 1 ORDER BY 1 NULLS LAST

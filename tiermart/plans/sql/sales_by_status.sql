@@ -7,4 +7,4 @@ cur_orders AS (
     FROM order_feed) WHERE _rn = 1)
 SELECT o_orderstatus AS order_status, COUNT(*) AS order_count,
        CASE o_orderstatus WHEN 'O' THEN 'Open' WHEN 'F' THEN 'Fulfilled' WHEN 'P' THEN 'Pending' ELSE o_orderstatus END AS label
-FROM cur_orders GROUP BY 1
+FROM cur_orders GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST

@@ -16,5 +16,5 @@ SELECT c.c_name AS customer_name, c.c_mktsegment AS market_segment, n.n_name AS
        AVG(CAST(o.o_totalprice AS DOUBLE)) AS avg_order_value
 FROM cur_orders o JOIN cur_customers c ON o.o_custkey = c.c_custkey JOIN nation_ref n ON c.c_nationkey = n.n_nationkey
 GROUP BY 1, 2, 3
-ORDER BY total_revenue DESC, customer_name ASC NULLS LAST, market_segment ASC NULLS LAST, nation ASC NULLS LAST
+ORDER BY total_revenue DESC NULLS LAST, customer_name ASC NULLS LAST, market_segment ASC NULLS LAST, nation ASC NULLS LAST
 LIMIT 20
