@@ -159,3 +159,25 @@ def test_bucketed_silver_rewrites_only_touched_buckets(spark, sf001, scratch):
     assert len(changed) == 1
     # re-applying the same changes leaves the table as it was (idempotent)
     assert rows(table.read(read_table(spark, sf001, "lineitem_feed").schema)) == rows(want)
+
+
+def test_running_pipeline_picks_up_new_files(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    halves = {name: split_feed(sf001, src, name, 2) for name in ALL}
+    for files in halves.values():
+        land(files[:1])
+    lake = Lakehouse(spark, os.path.join(scratch, "lake"), namespace_prefix="running_")
+    pipeline = medallion.refresh(spark, src, lake, trigger="1 second")
+    try:
+        for files in halves.values():
+            land(files[1:])
+        for q in pipeline.bronze.values():
+            q.processAllAvailable()
+        for q in pipeline.silver.values():
+            q.processAllAvailable()
+        gold = pipeline.refresh_gold()
+    finally:
+        pipeline.stop()
+    spec = SPECS["lineitem_feed"]
+    want = latest_per_key(read_table(spark, sf001, "lineitem_feed"), spec.keys).count()
+    assert gold["fact_order"].count() == want
