@@ -100,11 +100,13 @@ FACT_COLUMNS = (
 )
 
 
-def _fact(lines: DataFrame, orders: DataFrame, offers: DataFrame, how: str) -> DataFrame:
+def _fact(lines: DataFrame, orders: DataFrame, offers: DataFrame, how: str,
+          order_extra: tuple[str, ...] = ()) -> DataFrame:
     o = orders.select(
         F.col("o_orderkey").alias("_ok"),
         F.col("o_orderdate").cast("date").alias("_od"),
         F.col("o_custkey").alias("_ck"),
+        *order_extra,
     )
     ps = offers.select(
         F.col("ps_partkey").alias("_pp"), F.col("ps_suppkey").alias("_ps"), F.col("ps_supplycost").alias("_cost")
@@ -132,27 +134,37 @@ def _fact(lines: DataFrame, orders: DataFrame, offers: DataFrame, how: str) -> D
         lag_days("l_commitdate", "_od").alias("order_commit_lag_days"),
         lag_days("l_receiptdate", "_od").alias("order_receipt_lag_days"),
         lag_days("l_shipdate", "_od").alias("order_ship_lag_days"),
+        *order_extra,
     )
 
 
+def surrogate_ids(table: DataFrame, key: str) -> DataFrame:
+    """``_key, _id`` for every key of a dimension's source table: the id a
+    dimension built from it gives that key."""
+    return table.select(F.col(key).alias("_key"), surrogate_key(key).alias("_id"))
+
+
 def fact_order(
     lines: DataFrame,
     orders: DataFrame,
     offers: DataFrame,
-    customer_dim: DataFrame,
-    part_dim: DataFrame,
-    supplier_dim: DataFrame,
+    customer_ids: DataFrame,
+    part_ids: DataFrame,
+    supplier_ids: DataFrame,
 ) -> DataFrame:
     """Order-line fact over silver: every line, left-joined to its valid order
-    and its offer, with the surrogate id each dimension gives its keys."""
-    fact = _fact(lines, orders, offers, "left")
-    for dim, key, ident in (
-        (customer_dim, "customer_key", "customer_id"),
-        (part_dim, "part_key", "part_id"),
-        (supplier_dim, "supplier_key", "supplier_id"),
-    ):
-        ids = dim.select(F.col(key).alias(f"_{key}"), F.col(ident))
-        fact = fact.join(ids, F.col(key) == F.col(f"_{key}"), "left").drop(f"_{key}")
+    and its offer, with the surrogate id each dimension gives its keys.
+
+    The id lookups take ``_key, _id`` frames (see ``surrogate_ids``). The
+    customer id rides on the orders before they meet the lines, so the lines,
+    the largest table, are shuffled once less.
+    """
+    c = customer_ids.select(F.col("_key").alias("_cid_key"), F.col("_id").alias("customer_id"))
+    orders_with_ids = orders.join(c, F.col("o_custkey") == F.col("_cid_key"), "left").drop("_cid_key")
+    fact = _fact(lines, orders_with_ids, offers, "left", order_extra=("customer_id",))
+    for ids, key, ident in ((part_ids, "part_key", "part_id"), (supplier_ids, "supplier_key", "supplier_id")):
+        lookup = ids.select(F.col("_key").alias(f"_{key}"), F.col("_id").alias(ident))
+        fact = fact.join(lookup, F.col(key) == F.col(f"_{key}"), "left").drop(f"_{key}")
     return fact.select(*FACT_COLUMNS, "customer_id", "part_id", "supplier_id")
 
 
@@ -211,7 +223,12 @@ def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     customer = dim_customer(silver["customer"], silver["nation"], silver["region"])
     part = dim_part(silver["part"])
     supplier = dim_supplier(silver["supplier"], silver["nation"], silver["region"])
-    fact = fact_order(silver["lineitem"], silver["orders"], silver["partsupp"], customer, part, supplier)
+    fact = fact_order(
+        silver["lineitem"], silver["orders"], silver["partsupp"],
+        surrogate_ids(silver["customer"], "c_custkey"),
+        surrogate_ids(silver["part"], "p_partkey"),
+        surrogate_ids(silver["supplier"], "s_suppkey"),
+    )
     return {"dim_customer": customer, "dim_part": part, "dim_supplier": supplier, "fact_order": fact}
 
 
