@@ -64,6 +64,7 @@ def test_silver_in_batches_with_restart_equals_one_pass(spark, sf001, scratch):
     assert rows(got) == rows(want)
     snap = lake.snapshot("silver", "orders")
     versions = snap.versions()
+    # three batches over two runs; each run keeps the newest two versions it wrote
     assert versions == [1, 2, 3]
     # a run with no new rows writes nothing
     medallion.silver_table(spark, src, "order_feed", lake, max_files_per_trigger=1)
@@ -181,3 +182,13 @@ def test_running_pipeline_picks_up_new_files(spark, sf001, scratch):
     spec = SPECS["lineitem_feed"]
     want = latest_per_key(read_table(spark, sf001, "lineitem_feed"), spec.keys).count()
     assert gold["fact_order"].count() == want
+
+
+def test_a_run_keeps_only_its_newest_two_versions(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    land(split_feed(sf001, src, "customer_feed", 3))
+    lake = Lakehouse(spark, os.path.join(scratch, "lake"))
+    got = medallion.silver_table(spark, src, "customer_feed", lake, max_files_per_trigger=1)
+    assert lake.snapshot("silver", "customer").versions() == [2, 3]
+    spec = SPECS["customer_feed"]
+    assert rows(got) == rows(latest_per_key(read_table(spark, sf001, "customer_feed"), spec.keys))

@@ -41,3 +41,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one that exists)."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (recursive)."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

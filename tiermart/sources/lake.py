@@ -120,6 +120,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []  # versions this object wrote, oldest first
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{self.PREFIX}{version:020d}"
@@ -127,19 +128,22 @@ class SnapshotTable:
     def is_complete(self, version: int) -> bool:
         return fs.exists(self.spark, self.version_path(version) + "/_SUCCESS")
 
+    def _numbers(self) -> list[int]:
+        names = fs.list_names(self.spark, self.path, dirs_only=True)
+        return sorted(int(n[len(self.PREFIX):]) for n in names if n.startswith(self.PREFIX))
+
     def versions(self) -> list[int]:
         """Complete versions, ascending."""
-        out = []
-        for name in fs.list_names(self.spark, self.path, dirs_only=True):
-            if name.startswith(self.PREFIX):
-                v = int(name[len(self.PREFIX):])
-                if self.is_complete(v):
-                    out.append(v)
-        return sorted(out)
+        return [v for v in self._numbers() if self.is_complete(v)]
 
     def latest_version(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
+        """The highest complete version (below ``below`` if given). Folders
+        are probed from the newest down, so this costs one listing plus a
+        check or two, however many versions exist."""
+        for v in reversed(self._numbers()):
+            if (below is None or v < below) and self.is_complete(v):
+                return v
+        return None
 
     def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
         """The given version, or the current one; None when there is none."""
@@ -162,8 +166,15 @@ class SnapshotTable:
         if self.is_complete(version):
             return False
         clustered_write(df, self.version_path(version), cluster_by)
+        self._written.append(version)
         return True
 
+    def prune_own(self, keep: int = 2) -> None:
+        """Delete versions this object wrote earlier, keeping the newest
+        ``keep`` of them. Versions written by other runs are never touched."""
+        while len(self._written) > keep:
+            fs.delete_tree(self.spark, self.version_path(self._written.pop(0)))
+
     def write_next(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
         latest = self.latest_version()
         version = 1 if latest is None else latest + 1

@@ -79,6 +79,9 @@ class SilverFlow:
             merged = merge_latest(base, kept, self.spec.keys, self.spec.order_by)
             self.snapshot.write(merged, version, self.spec.cluster_by)
             self.publish(version)
+            # Each version is a whole table: keep the newest two this flow
+            # wrote, so a long-running stream does not pile up copies.
+            self.snapshot.prune_own(keep=2)
         finally:
             batch.unpersist()
 
