@@ -46,10 +46,12 @@ def validate(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
 
 
 def accepted_edits(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
+    """The distinct edits that pass validation."""
     return validate(edits, customer_feed).where("accepted").drop("accepted", "reason")
 
 
 def rejected_edits(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
+    """The distinct edits that fail validation, with their reasons."""
     return validate(edits, customer_feed).where("NOT accepted")
 
 
@@ -83,6 +85,7 @@ def master_page(customers: DataFrame, overrides: DataFrame, n: int = 50) -> Data
 
 
 def override_table(spark: SparkSession, path: str) -> OverrideTable:
+    """The keyed override table stored at ``path``."""
     return OverrideTable(SnapshotTable(spark, path), OVERRIDE_SCHEMA, "c_custkey")
 
 
@@ -94,6 +97,7 @@ def current_overrides(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------- jobs over a source folder
 def edit_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every submitted edit, accepted or rejected with a reason."""
     t = SourceTables(spark, source_dir)
     return validate(t.read("customer_edits"), t.read("customer_feed")).select(
         "edit_id", "c_custkey", "accepted", "reason"
@@ -108,12 +112,14 @@ def overrides_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_with_overrides_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current customer with overrides laid over name and segment."""
     t = SourceTables(spark, source_dir)
     feed = t.read("customer_feed")
     return with_overrides(current(t, "customer_feed"), current_overrides(t.read("customer_edits"), feed))
 
 
 def master_page_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first fifty customers by key, overrides applied."""
     t = SourceTables(spark, source_dir)
     feed = t.read("customer_feed")
     return master_page(current(t, "customer_feed"), current_overrides(t.read("customer_edits"), feed))

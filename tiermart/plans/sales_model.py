@@ -116,16 +116,19 @@ def kpis(model: MetricModel) -> DataFrame:
 
 
 def revenue_by_month(model: MetricModel) -> DataFrame:
+    """Revenue and order count per order month, months ascending."""
     return model.query(["total_revenue", "order_count"], ["order_month"],
                        order_by=[_asc_nulls_last("order_month")])
 
 
 def revenue_by_segment(model: MetricModel) -> DataFrame:
+    """Revenue and order count per market segment, revenue descending."""
     return model.query(["total_revenue", "order_count"], ["market_segment"],
                        order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("market_segment")])
 
 
 def revenue_by_status(model: MetricModel) -> DataFrame:
+    """Revenue and order count per decoded order status, revenue descending."""
     return model.query(["total_revenue", "order_count"], ["order_status"],
                        order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("order_status")])
 
@@ -144,11 +147,13 @@ def top_customers(model: MetricModel, k: int = 20) -> DataFrame:
 
 
 def revenue_by_nation(model: MetricModel) -> DataFrame:
+    """Revenue, order count and unique customers per customer nation."""
     return model.query(["total_revenue", "order_count", "unique_customers"], ["customer_nation"],
                        order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("customer_nation")])
 
 
 def orders_by_priority(model: MetricModel) -> DataFrame:
+    """Order count and revenue per priority digit, revenue descending."""
     return model.query(["order_count", "total_revenue"], ["order_priority"],
                        order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("order_priority")])
 
@@ -164,6 +169,7 @@ def top_customer_segments(model: MetricModel, k: int = 20) -> DataFrame:
 
 
 def open_fulfilled_by_segment(model: MetricModel) -> DataFrame:
+    """Open-order backlog and fulfilled revenue per segment; NULL where nothing matches."""
     return model.query(
         ["open_order_revenue", "fulfilled_order_revenue", "total_revenue"], ["market_segment"],
         order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("market_segment")],
@@ -171,6 +177,7 @@ def open_fulfilled_by_segment(model: MetricModel) -> DataFrame:
 
 
 def metrics_by_month_segment(model: MetricModel) -> DataFrame:
+    """Every additive and ratio measure per (order month, market segment)."""
     return model.query(
         ["order_count", "total_revenue", "unique_customers", "avg_order_value",
          "revenue_per_customer", "open_order_revenue", "fulfilled_order_revenue"],
@@ -196,12 +203,14 @@ def top10_customers(model: MetricModel) -> DataFrame:
 
 
 def busiest_nation(model: MetricModel) -> DataFrame:
+    """The customer nation with the most orders."""
     return model.query(["order_count"], ["customer_nation"], where="customer_nation IS NOT NULL",
                        order_by=[_desc_nulls_last("order_count"), F.col("customer_nation").asc()],
                        limit=1)
 
 
 def aov_by_segment(model: MetricModel) -> DataFrame:
+    """Average order value per segment, as a ratio of the segment's totals."""
     return model.query(["avg_order_value"], ["market_segment"],
                        order_by=[_asc_nulls_last("market_segment")])
 
@@ -217,6 +226,7 @@ def high_priority_share(model: MetricModel) -> DataFrame:
 
 
 def best_nation_per_customer(model: MetricModel) -> DataFrame:
+    """The nation with the highest revenue per unique customer."""
     return model.query(["revenue_per_customer"], ["customer_nation"],
                        where="customer_nation IS NOT NULL AND revenue_per_customer IS NOT NULL",
                        order_by=[_desc_nulls_last("revenue_per_customer"), F.col("customer_nation").asc()],
@@ -224,6 +234,7 @@ def best_nation_per_customer(model: MetricModel) -> DataFrame:
 
 
 def revenue_per_customer_by_nation(model: MetricModel) -> DataFrame:
+    """Revenue, unique customers and revenue per customer per nation."""
     return model.query(["total_revenue", "unique_customers", "revenue_per_customer"],
                        ["customer_nation"],
                        order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("customer_nation")])
@@ -236,6 +247,7 @@ def approx_customers_by_month(model: MetricModel) -> DataFrame:
 
 
 def approx_customers_by_nation(model: MetricModel) -> DataFrame:
+    """Exact revenue and approximate distinct customers per nation."""
     out = model.query(["total_revenue", "approx_unique_customers"], ["customer_nation"],
                       order_by=[_desc_nulls_last("total_revenue"), _asc_nulls_last("customer_nation")])
     return out.withColumn(

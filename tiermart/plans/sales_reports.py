@@ -36,6 +36,7 @@ def sales_kpis(orders: DataFrame) -> DataFrame:
 
 
 def sales_monthly(orders: DataFrame) -> DataFrame:
+    """Revenue and order count per month of order date, months ascending."""
     return (
         orders.groupBy(month_of("o_orderdate").alias("order_month"))
         .agg(F.sum("o_totalprice").alias("monthly_revenue"), F.count(F.lit(1)).alias("order_count"))
@@ -44,6 +45,7 @@ def sales_monthly(orders: DataFrame) -> DataFrame:
 
 
 def sales_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue and order count per segment for orders with a matching customer."""
     joined = orders.join(customers, orders.o_custkey == customers.c_custkey, "inner")
     return (
         joined.groupBy(F.col("c_mktsegment").alias("market_segment"))
@@ -53,6 +55,7 @@ def sales_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def sales_by_status(orders: DataFrame) -> DataFrame:
+    """Order count per raw status code, with its display label."""
     return (
         orders.groupBy(F.col("o_orderstatus").alias("order_status"))
         .agg(F.count(F.lit(1)).alias("order_count"))
@@ -86,6 +89,7 @@ def sales_top_customers(orders: DataFrame, customers: DataFrame, nations: DataFr
 
 
 def sales_by_ship_mode(lines: DataFrame) -> DataFrame:
+    """Gross and net revenue, mean discount and line count per ship mode."""
     return (
         lines.groupBy(F.col("l_shipmode").alias("ship_mode"))
         .agg(
@@ -115,30 +119,37 @@ def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures over all current orders."""
     return sales_kpis(_orders(spark, source_dir))
 
 
 def sales_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and order count over all current orders."""
     return sales_monthly(_orders(spark, source_dir))
 
 
 def sales_by_segment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders per segment, current orders inner-joined to current customers."""
     t = SourceTables(spark, source_dir)
     return sales_by_segment(current(t, "order_feed"), current(t, "customer_feed"))
 
 
 def sales_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and label per status code over all current orders."""
     return sales_by_status(_orders(spark, source_dir))
 
 
 def sales_top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top twenty (name, segment, nation) groups by revenue over current orders."""
     t = SourceTables(spark, source_dir)
     return sales_top_customers(current(t, "order_feed"), current(t, "customer_feed"), t.read("nation_ref"))
 
 
 def sales_by_ship_mode_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and net revenue per ship mode over all current order lines."""
     return sales_by_ship_mode(current(SourceTables(spark, source_dir), "lineitem_feed"))
 
 
 def sales_kpis_formatted_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures as display text."""
     return sales_kpis_formatted(_orders(spark, source_dir))

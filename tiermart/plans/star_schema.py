@@ -42,6 +42,8 @@ def orders_enriched(orders: DataFrame, customers: DataFrame, nations: DataFrame,
 
 
 def dim_customer(customers: DataFrame, nations: DataFrame, regions: DataFrame, with_id: bool = True) -> DataFrame:
+    """Customer dimension: renamed attributes, nation and region names
+    defaulted to 'Unknown', and optionally the hashed surrogate id."""
     base = customers.select(
         F.col("c_custkey").alias("customer_key"),
         F.col("c_name").alias("customer_name"),
@@ -60,6 +62,7 @@ def dim_customer(customers: DataFrame, nations: DataFrame, regions: DataFrame, w
 
 
 def dim_part(parts: DataFrame, with_id: bool = True) -> DataFrame:
+    """Part dimension: renamed attributes and optionally the hashed surrogate id."""
     cols = [
         F.col("p_partkey").alias("part_key"),
         F.col("p_name").alias("part_name"),
@@ -77,6 +80,8 @@ def dim_part(parts: DataFrame, with_id: bool = True) -> DataFrame:
 
 
 def dim_supplier(suppliers: DataFrame, nations: DataFrame, regions: DataFrame, with_id: bool = True) -> DataFrame:
+    """Supplier dimension without the balance: renamed attributes, defaulted
+    geography, and optionally the hashed surrogate id."""
     base = suppliers.select(
         F.col("s_suppkey").alias("supplier_key"),
         F.col("s_name").alias("supplier_name"),
@@ -183,37 +188,44 @@ def silver_batch(tables: SourceTables, source: str) -> DataFrame:
 
 # ---------------------------------------------- jobs over a source folder
 def orders_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current orders with their current customer's segment, nation and region."""
     t = SourceTables(spark, source_dir)
     return orders_enriched(current(t, "order_feed"), current(t, "customer_feed"),
                            t.read("nation_ref"), t.read("region_ref"))
 
 
 def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with ids, from silver customers, nations and regions (rules applied)."""
     t = SourceTables(spark, source_dir)
     return dim_customer(silver_batch(t, "customer_feed"), silver_batch(t, "nation_ref"),
                         silver_batch(t, "region_ref"))
 
 
 def dim_part_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Part dimension with ids, from silver parts; a part size that breaks its fail rule stops the job."""
     return dim_part(silver_batch(SourceTables(spark, source_dir), "part_feed"))
 
 
 def dim_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier dimension with ids, from silver suppliers, nations and regions (rules applied)."""
     t = SourceTables(spark, source_dir)
     return dim_supplier(silver_batch(t, "supplier_feed"), silver_batch(t, "nation_ref"),
                         silver_batch(t, "region_ref"))
 
 
 def dim_customer_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batch customer dimension: current customers with defaulted geography, no ids, no rules."""
     t = SourceTables(spark, source_dir)
     return dim_customer(current(t, "customer_feed"), t.read("nation_ref"), t.read("region_ref"), with_id=False)
 
 
 def dim_part_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batch part dimension: current parts, renamed, no ids, no rules."""
     return dim_part(current(SourceTables(spark, source_dir), "part_feed"), with_id=False)
 
 
 def dim_supplier_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batch supplier dimension: current suppliers with defaulted geography, no ids, no rules."""
     t = SourceTables(spark, source_dir)
     return dim_supplier(current(t, "supplier_feed"), t.read("nation_ref"), t.read("region_ref"), with_id=False)
 
@@ -242,12 +254,14 @@ GOLD_CLUSTER_BY = {
 
 
 def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line fact over silver, with day lags and dimension ids; every current line is kept."""
     t = SourceTables(spark, source_dir)
     silver = {SPECS[s].silver: silver_batch(t, s) for s in SPECS}
     return gold_tables(silver)["fact_order"]
 
 
 def fact_order_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batch order-line fact: current lines with a matching order, left-joined to offers."""
     t = SourceTables(spark, source_dir)
     enriched = orders_enriched(current(t, "order_feed"), current(t, "customer_feed"),
                                t.read("nation_ref"), t.read("region_ref"))

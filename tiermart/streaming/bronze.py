@@ -55,6 +55,7 @@ def start_bronze(
 
 
 def publish_bronze(lake: Lakehouse, tables: Sequence[str] = MEDALLION_SOURCES) -> None:
+    """Register each bronze folder as a table in the bronze namespace."""
     for name in tables:
         lake.publish("bronze", name, lake.table_path("bronze", name),
                      comment=f"Append-only copy of {name}", properties={"layer": "bronze"})

@@ -55,6 +55,7 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 def silver_streams_from_bronze(spark: SparkSession, lake: Lakehouse, sources: Sequence[str],
                                max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Append streams over the bronze tables, one per source."""
     out = {}
     for s in sources:
         reader = spark.readStream.schema(schema_of(s))
@@ -66,6 +67,7 @@ def silver_streams_from_bronze(spark: SparkSession, lake: Lakehouse, sources: Se
 
 def start_silver(lake: Lakehouse, streams: dict[str, DataFrame], trigger: str = AVAILABLE_NOW,
                  buckets: int | None = None) -> tuple[dict[str, StreamingQuery], dict[str, SilverFlow]]:
+    """Start one silver flow per stream."""
     flows = {s: SilverFlow(lake, SPECS[s], buckets) for s in streams}
     queries = {s: flows[s].start(streams[s], trigger) for s in streams}
     return queries, flows
@@ -222,6 +224,7 @@ def batch_build(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFr
 
 # ---------------------------------------------- jobs over a source folder
 def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream every source into bronze and compare row counts with the sources."""
     lake = Lakehouse(spark, new_work_dir(spark, "lakehouse"))
     await_all(start_bronze(spark, source_dir, lake))
     publish_bronze(lake)
@@ -249,34 +252,42 @@ def silver_table(spark: SparkSession, source_dir: str, source: str, lake: Lakeho
 
 
 def silver_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders: drop rules, then the latest valid row per order."""
     return silver_table(spark, source_dir, "order_feed")
 
 
 def silver_lineitem_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver order lines: warn rules, then the latest row per line."""
     return silver_table(spark, source_dir, "lineitem_feed")
 
 
 def silver_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers: warn rules, then the latest row per customer."""
     return silver_table(spark, source_dir, "customer_feed")
 
 
 def silver_part_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver parts: the size fail rule, the price warn rule, the latest row per part."""
     return silver_table(spark, source_dir, "part_feed")
 
 
 def silver_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver suppliers: the name fail rule, the balance warn rule, the latest row per supplier."""
     return silver_table(spark, source_dir, "supplier_feed")
 
 
 def silver_partsupp_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver offers: warn rules, then the latest row per (part, supplier)."""
     return silver_table(spark, source_dir, "partsupp_feed")
 
 
 def silver_nation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver nations: the name fail rule, one row per key."""
     return silver_table(spark, source_dir, "nation_ref")
 
 
 def silver_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver regions: the name fail rule, one row per key."""
     return silver_table(spark, source_dir, "region_ref")
 
 
@@ -298,8 +309,10 @@ def rule_metrics_per_batch_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One incremental update of bronze, silver and gold into a fresh lakehouse."""
     return refresh(spark, source_dir, Lakehouse(spark, new_work_dir(spark, "lakehouse")))
 
 
 def batch_medallion_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The batch model build into a fresh lakehouse, with row counts."""
     return batch_build(spark, source_dir, Lakehouse(spark, new_work_dir(spark, "batch_lakehouse")))

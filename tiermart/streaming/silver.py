@@ -51,6 +51,7 @@ class SilverFlow:
         return f"{self.lake.metrics_path(METRICS_TABLE)}/dataset={self.spec.source}/batch_id={batch_id}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Rules, counts and the keyed merge for one micro-batch."""
         version = batch_id + 1
         if self.bucketed is None and self.snapshot.is_complete(version):
             return  # replay of a batch that already committed
@@ -86,6 +87,7 @@ class SilverFlow:
             batch.unpersist()
 
     def publish(self, version: int | None = None) -> None:
+        """Point the silver table name at the current data."""
         if self.bucketed is not None:
             location = self.bucketed.path if self.bucketed.exists() else None
         else:
@@ -97,6 +99,7 @@ class SilverFlow:
                               properties={"layer": "silver", "keys": ",".join(self.spec.keys)})
 
     def start(self, stream: DataFrame, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+        """Start the flow's streaming query with its own checkpoint."""
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.lake.checkpoint(f"silver/{self.spec.silver}")
         )
