@@ -291,12 +291,23 @@ def silver_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_table(spark, source_dir, "region_ref")
 
 
+def record_expectations(spark: SparkSession, source_dir: str, lake: Lakehouse, update_id: str) -> DataFrame:
+    """Count every rule over every row of the sources (counted before any
+    drop or failure) and keep the counts under the update's id; returns
+    ``dataset, rule, action, passed, failed`` read back from the record."""
+    tables = SourceTables(spark, source_dir)
+    counts = _union([rule_metrics(tables.read(s), s, RULES[s]) for s in MEDALLION_SOURCES])
+    path = f"{lake.metrics_path('expectations')}/update_id={update_id}"
+    counts.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("dataset", "rule", "action", "passed", "failed")
+
+
 def expectation_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass and fail counts of every rule over every row of the sources."""
-    tables = SourceTables(spark, source_dir)
-    return _union([rule_metrics(tables.read(s), s, RULES[s]) for s in MEDALLION_SOURCES]).orderBy(
-        "dataset", "rule"
-    )
+    import uuid
+
+    lake = Lakehouse(spark, new_work_dir(spark, "lakehouse"))
+    return record_expectations(spark, source_dir, lake, uuid.uuid4().hex).orderBy("dataset", "rule")
 
 
 def rule_metrics_per_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
