@@ -9,4 +9,4 @@ winners AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY c_custkey ORDER BY edited_at DESC, edit_id DESC) AS _rn
     FROM checked WHERE known_key AND valid_segment) WHERE _rn = 1)
-SELECT c_custkey, display_name, market_segment, edited_at AS updated_at FROM winners
+SELECT c_custkey, display_name, market_segment, timezone('UTC', edited_at) AS updated_at FROM winners
