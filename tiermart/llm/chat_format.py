@@ -27,7 +27,7 @@ LEARNED_ROLE = "assistant"
 def escape(text: Column) -> Column:
     """The text without control strings: ``<|`` becomes ``<\\|``, and a text
     that holds ``<\\|`` gets one more backslash."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:

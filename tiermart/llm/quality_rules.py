@@ -26,7 +26,7 @@ TRUSTED_ROWS = 20_000
 #: Weight of the corpus as prior of the target, in n-grams.
 PRIOR = 200.0
 #: Documents whose mean log ratio is lower are rejected.
-MIN_RATIO = -0.25
+MIN_RATIO = -0.15
 #: Words of a window that counts as repeated.
 WINDOW = 5
 

@@ -140,7 +140,9 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     places = F.explode(
         F.array(*[F.struct(F.lit(m).alias("bytes"), F.lit(above).alias("above")) for m, above in _positions(max_bits)])
     )
-    index = fingerprints.select("fingerprint", places.alias("place")).select(
+    # A fingerprint becomes many rows, so they are spread out before.
+    spread = fingerprints.select("fingerprint").repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    index = spread.select("fingerprint", places.alias("place")).select(
         "place.*", F.col("place.bytes").bitwiseAND(F.col("fingerprint")).alias("key"), "fingerprint"
     )
     keys = index.groupBy("bytes", "key").agg(F.count("*").alias("n")).where("n > 1")
