@@ -14,7 +14,7 @@ from tiermart.llm.texts import read, stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs, read(spark, folder, "labels")).where("kept").select(docs.columns)
+    return quality_rules.keep_good(docs, read(spark, folder, "labels"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -143,6 +143,16 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return apply_rules(docs, fit_ratios(docs, trusted))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their columns.
+
+    The filter also names the partition. Without that, Spark would move it
+    below the counts and write each count out again wherever it is used.
+    """
+    judged = judge(docs, labels).withColumn("__partition", F.spark_partition_id())
+    return judged.where(F.col("kept") & (F.col("__partition") >= 0)).select(docs.columns)
+
+
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
