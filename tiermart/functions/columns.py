@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,7 +96,8 @@ def format_currency_compact(c: Column | str) -> Column:
     v = _col(c)
 
     def short(divisor: float, suffix: str) -> Column:
-        scaled = F.format_number(v / F.lit(divisor), 1)
+        # Exact decimals: a binary fraction would miss ties.
+        scaled = F.format_number(v.cast("decimal(28,2)") / F.lit(Decimal(divisor)), 1)
         return F.concat(F.lit("$"), F.regexp_replace(scaled, ",", ""), F.lit(suffix))
 
     return (

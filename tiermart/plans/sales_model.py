@@ -163,7 +163,7 @@ def top_customer_segments(model: MetricModel, k: int = 20) -> DataFrame:
     return (
         top_customers(model, k)
         .groupBy("market_segment")
-        .agg(F.sum("total_revenue").alias("total_revenue"))
+        .agg(F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"))
         .orderBy(_desc_nulls_last("total_revenue"), _asc_nulls_last("market_segment"))
     )
 

@@ -40,9 +40,11 @@ def clustered_write(df: DataFrame, path: str, cluster_by: Sequence[str] = (), mo
     """Write ``df`` laid out by ``cluster_by``: range-partitioned and sorted,
     so files hold narrow ranges of the leading column and parquet min/max
     statistics let scans skip files. Adaptive execution sizes the partitions.
+    Rows with equal cluster values are spread by their hash, so a value that
+    many rows share is written by many tasks.
     """
     if cluster_by:
-        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        df = df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns)).sortWithinPartitions(*cluster_by)
     df.write.mode(mode).parquet(path)
 
 

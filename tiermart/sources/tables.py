@@ -9,6 +9,8 @@ way, and new files dropped into a table's folder are picked up by streams.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,6 +106,10 @@ def _location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, dic
     raise FileNotFoundError(f"table {name} not found under {source_dir}")
 
 
+#: Files may arrive with any modification time, so none is too old to read.
+ANY_AGE = "36500d"
+
+
 def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
     def shape(st: T.StructType):
         return [(f.name, f.dataType.simpleString()) for f in st.fields]
@@ -112,16 +118,16 @@ def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
 
 
 def check_schema(spark: SparkSession, source_dir: str, name: str) -> None:
-    """Raise SchemaMismatch, naming the table, if its files disagree with the
-    declared schema. Reads parquet footers only."""
-    path, options = _location(spark, source_dir, name)
-    actual = spark.read.options(**options).parquet(path).schema
+    """Raise SchemaMismatch, naming the table and file, if any of its files
+    disagrees with the declared schema. Reads parquet footers only."""
     declared = schema_of(name)
-    if not _same_fields(actual, declared):
-        raise SchemaMismatch(
-            f"table {name}: files have schema {actual.simpleString()}, "
-            f"declared {declared.simpleString()}"
-        )
+    for file in read_table(spark, source_dir, name).inputFiles():
+        actual = spark.read.parquet(unquote(file)).schema
+        if not _same_fields(actual, declared):
+            raise SchemaMismatch(
+                f"table {name}: {file} has schema {actual.simpleString()}, "
+                f"declared {declared.simpleString()}"
+            )
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -138,7 +144,7 @@ def stream_table(
 ) -> DataFrame:
     """Append stream over a source table with its declared schema."""
     path, options = _location(spark, source_dir, name)
-    reader = spark.readStream.schema(schema_of(name)).options(**options)
+    reader = spark.readStream.schema(schema_of(name)).options(**options).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -38,7 +38,7 @@ from tiermart.plans.star_schema import (
 )
 from tiermart.session import new_work_dir
 from tiermart.sources.lake import Lakehouse
-from tiermart.sources.tables import MEDALLION_SOURCES, SourceTables, schema_of, stream_table
+from tiermart.sources.tables import ANY_AGE, MEDALLION_SOURCES, SourceTables, schema_of, stream_table
 from tiermart.streaming.bronze import AVAILABLE_NOW, await_all, publish_bronze, start_bronze
 from tiermart.streaming.silver import SilverFlow, await_flows, read_rule_metrics
 
@@ -58,7 +58,7 @@ def silver_streams_from_bronze(spark: SparkSession, lake: Lakehouse, sources: Se
     """Append streams over the bronze tables, one per source."""
     out = {}
     for s in sources:
-        reader = spark.readStream.schema(schema_of(s))
+        reader = spark.readStream.schema(schema_of(s)).option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         out[s] = reader.parquet(lake.table_path("bronze", s))
