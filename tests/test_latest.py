@@ -86,3 +86,13 @@ def test_bucketed_merges_in_any_split_with_replays(spark, rows, cut, replay):
             table.merge(spark.createDataFrame(b, SCHEMA), ["change_seq", "ingested_at"])
     got = table.read(spark.createDataFrame([], SCHEMA).schema)
     assert _rows(got) == _rows(latest_per_key(spark.createDataFrame(full, SCHEMA), ["k"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, min_size=1, max_size=25))
+def test_leaving_out_unused_columns_changes_no_row(spark, rows):
+    schema = "k BIGINT, v STRING, w STRING, change_seq BIGINT, ingested_at TIMESTAMP"
+    df = spark.createDataFrame([(k, v, str(h), s, T0) for k, v, s, h in rows], schema)
+    short = latest_per_key(df, ["k"], used=["v"])
+    assert short.columns == ["k", "v"]
+    assert _rows(short) == _rows(latest_per_key(df, ["k"]).select("k", "v"))

@@ -39,3 +39,9 @@ def test_filters_reach_the_scan(spark, sf001):
     df = read_table(spark, sf001, "order_feed").where("o_orderdate >= DATE'1995-01-01'").select("o_orderkey")
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate" in p
+
+
+def test_columns_behind_the_last_used_one_are_not_read(spark, sf001):
+    p = sm.revenue_by_segment_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "o_orderpriority" in p
+    assert "o_comment" not in p and "o_clerk" not in p and "c_comment" not in p

@@ -28,12 +28,18 @@ def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str] = FEED_ORDER,
+    used: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the greatest by ``order_by``, then by the whole row.
 
-    Columns and their order are unchanged. NULL keys form one group.
+    Columns and their order are unchanged. NULL keys form one group. With
+    ``used``, columns behind the last of these are left out and never read:
+    rows compare column by column, so the greatest row cut short is also the
+    greatest of the rows cut short.
     """
     columns = df.columns
+    if used is not None:
+        columns = columns[: 1 + max(columns.index(c) for c in (*keys, *used))]
     ranked = F.struct(
         *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order_by)],
         F.struct(*columns).alias("_row"),

@@ -7,6 +7,7 @@ reference lists carry no sequence, so their rows compete by content alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -91,10 +92,11 @@ SPECS: dict[str, TableSpec] = {
 }
 
 
-def current(tables: SourceTables, source: str) -> DataFrame:
-    """The latest row per key of a source table, with no rule applied."""
+def current(tables: SourceTables, source: str, used: Sequence[str] | None = None) -> DataFrame:
+    """The latest row per key of a source table, with no rule applied. Name the
+    columns ``used`` to leave out those behind them (see ``latest_per_key``)."""
     spec = SPECS[source]
-    return latest_per_key(tables.read(source), spec.keys, spec.order_by)
+    return latest_per_key(tables.read(source), spec.keys, spec.order_by, used)
 
 
 def valid_current_orders(tables: SourceTables) -> DataFrame:

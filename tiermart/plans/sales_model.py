@@ -98,7 +98,8 @@ def sales_model(orders: DataFrame, customers: DataFrame, nations: DataFrame) ->
 def load_sales_model(spark: SparkSession, source_dir: str) -> MetricModel:
     """The sales model over the current versions of the source feeds."""
     t = SourceTables(spark, source_dir)
-    return sales_model(current(t, "order_feed"), current(t, "customer_feed"), t.read("nation_ref"))
+    return sales_model(current(t, "order_feed", ["o_orderpriority"]), current(t, "customer_feed", ["c_mktsegment"]),
+                       t.read("nation_ref"))
 
 
 def _desc_nulls_last(c: str):

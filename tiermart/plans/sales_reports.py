@@ -115,7 +115,7 @@ def sales_kpis_formatted(orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------- jobs over a source folder
 def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current(SourceTables(spark, source_dir), "order_feed")
+    return current(SourceTables(spark, source_dir), "order_feed", ["o_orderdate"])
 
 
 def sales_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def sales_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_segment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and orders per segment, current orders inner-joined to current customers."""
     t = SourceTables(spark, source_dir)
-    return sales_by_segment(current(t, "order_feed"), current(t, "customer_feed"))
+    return sales_by_segment(current(t, "order_feed", ["o_totalprice"]), current(t, "customer_feed", ["c_mktsegment"]))
 
 
 def sales_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,12 +142,13 @@ def sales_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top twenty (name, segment, nation) groups by revenue over current orders."""
     t = SourceTables(spark, source_dir)
-    return sales_top_customers(current(t, "order_feed"), current(t, "customer_feed"), t.read("nation_ref"))
+    return sales_top_customers(current(t, "order_feed", ["o_totalprice"]), current(t, "customer_feed", ["c_mktsegment"]),
+                               t.read("nation_ref"))
 
 
 def sales_by_ship_mode_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross and net revenue per ship mode over all current order lines."""
-    return sales_by_ship_mode(current(SourceTables(spark, source_dir), "lineitem_feed"))
+    return sales_by_ship_mode(current(SourceTables(spark, source_dir), "lineitem_feed", ["l_shipmode"]))
 
 
 def sales_kpis_formatted_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tiermart.functions.columns import lag_days, surrogate_key
 from tiermart.operators.latest import latest_per_key
 from tiermart.operators.lookups import join_geography
 from tiermart.operators.quality import apply_rules
-from tiermart.plans.order_system import SPECS, current
+from tiermart.plans.order_system import SPECS, current, valid_current_orders
 from tiermart.sources.tables import SourceTables
 
 ORDERS_ENRICHED_COLUMNS = (
@@ -173,9 +173,9 @@ def fact_order(
     return fact.select(*FACT_COLUMNS, "customer_id", "part_id", "supplier_id")
 
 
-def fact_order_batch(lines: DataFrame, enriched_orders: DataFrame, offers: DataFrame) -> DataFrame:
+def fact_order_batch(lines: DataFrame, orders: DataFrame, offers: DataFrame) -> DataFrame:
     """Order-line fact of the batch build: lines without an order are left out."""
-    return _fact(lines, enriched_orders, offers, "inner").select(*FACT_COLUMNS)
+    return _fact(lines, orders, offers, "inner").select(*FACT_COLUMNS)
 
 
 # ------------------------------------------------------ silver, as a batch
@@ -190,7 +190,7 @@ def silver_batch(tables: SourceTables, source: str) -> DataFrame:
 def orders_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders with their current customer's segment, nation and region."""
     t = SourceTables(spark, source_dir)
-    return orders_enriched(current(t, "order_feed"), current(t, "customer_feed"),
+    return orders_enriched(current(t, "order_feed", ["o_shippriority"]), current(t, "customer_feed", ["c_mktsegment"]),
                            t.read("nation_ref"), t.read("region_ref"))
 
 
@@ -216,7 +216,7 @@ def dim_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customer_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch customer dimension: current customers with defaulted geography, no ids, no rules."""
     t = SourceTables(spark, source_dir)
-    return dim_customer(current(t, "customer_feed"), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    return dim_customer(current(t, "customer_feed", ["c_mktsegment"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
 
 
 def dim_part_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def dim_part_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_supplier_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch supplier dimension: current suppliers with defaulted geography, no ids, no rules."""
     t = SourceTables(spark, source_dir)
-    return dim_supplier(current(t, "supplier_feed"), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    return dim_supplier(current(t, "supplier_feed", ["s_phone"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
 
 
 def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -263,6 +263,35 @@ def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_order_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch order-line fact: current lines with a matching order, left-joined to offers."""
     t = SourceTables(spark, source_dir)
-    enriched = orders_enriched(current(t, "order_feed"), current(t, "customer_feed"),
-                               t.read("nation_ref"), t.read("region_ref"))
-    return fact_order_batch(current(t, "lineitem_feed"), enriched, current(t, "partsupp_feed"))
+    return fact_order_batch(current(t, "lineitem_feed", ["l_receiptdate"]), current(t, "order_feed", ["o_orderdate"]),
+                            current(t, "partsupp_feed", ["ps_supplycost"]))
+
+
+def lag_profile(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per ship mode, how long lines take from order to shipping, committed
+    date and receipt: the three day lags of the order-line fact, one row each.
+
+    Lags are NULL without an order or a date and then count only as lines.
+    """
+    dates = {"ship": "l_shipdate", "commit": "l_commitdate", "receipt": "l_receiptdate"}
+    ordered = orders.select(F.col("o_orderkey").alias("_ok"), F.col("o_orderdate").cast("date").alias("_od"))
+    lags = F.array(*[F.struct(F.lit(lag).alias("lag"), lag_days(c, "_od").alias("days")) for lag, c in dates.items()])
+    return (
+        lines.join(ordered, F.col("l_orderkey") == F.col("_ok"), "left")
+        .select(F.col("l_shipmode").alias("ship_mode"), F.inline(lags))
+        .groupBy("ship_mode", "lag")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count("days").alias("measured_lines"),
+            F.min("days").alias("min_days"),
+            F.max("days").alias("max_days"),
+            F.avg("days").alias("mean_days"),
+            F.count_if(F.col("days") < 0).alias("negative_lines"),
+        )
+    )
+
+
+def lag_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day lags per ship mode over current lines and valid orders."""
+    t = SourceTables(spark, source_dir)
+    return lag_profile(current(t, "lineitem_feed", ["l_shipmode"]), valid_current_orders(t))
