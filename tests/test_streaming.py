@@ -64,7 +64,7 @@ def test_silver_in_batches_with_restart_equals_one_pass(spark, sf001, scratch):
     assert rows(got) == rows(want)
     snap = lake.snapshot("silver", "orders")
     versions = snap.versions()
-    # three batches over two runs; each run keeps the newest two versions it wrote
+    # three batches over two runs
     assert versions == [1, 2, 3]
     # a run with no new rows writes nothing
     medallion.silver_table(spark, src, "order_feed", lake, max_files_per_trigger=1)
@@ -84,10 +84,48 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     from tiermart.streaming.silver import SilverFlow
 
     flow = SilverFlow(lake, SPECS["customer_feed"])
-    # batch 1 committed already: replaying it is skipped
+    # batch 1 committed already: replaying it, or the whole feed, changes no row
     flow.process_batch(read_table(spark, sf001, "customer_feed").limit(5), 1)
-    assert flow_snapshot.versions() == [1, 2]
     assert rows(flow_snapshot.read()) == first
+    flow.process_batch(read_table(spark, sf001, "customer_feed"), 1)
+    assert rows(flow_snapshot.read()) == first
+
+
+def test_a_write_between_two_batches_loses_neither(spark, sf001, scratch):
+    from tiermart.streaming.silver import SilverFlow
+
+    spec = SPECS["customer_feed"]
+    feed = read_table(spark, sf001, "customer_feed")
+    parts = [feed.where(f"c_custkey % 3 = {i}") for i in range(3)]
+    flow = SilverFlow(Lakehouse(spark, os.path.join(scratch, "lake")), spec)
+    flow.process_batch(parts[0], 0)
+    flow.lake.snapshot("silver", "customer").merge(parts[1], spec.keys, spec.order_by)
+    flow.process_batch(parts[2], 1)
+    assert rows(flow.read(feed.schema)) == rows(latest_per_key(feed, spec.keys))
+
+
+def test_a_running_pipeline_raises_a_broken_rule(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    for name in ALL:
+        files = split_feed(sf001, src, name, 2)
+        if name == "part_feed":
+            # parts of size 0, made up for the test
+            table, path = files[0]
+            sizes = pc.multiply(table.column("p_size"), 0)
+            files[0] = table.set_column(table.column_names.index("p_size"), "p_size", pc.cast(sizes, "int32")), path
+        land(files)
+    lake = Lakehouse(spark, os.path.join(scratch, "lake"), namespace_prefix="broken_")
+    pipeline = medallion.refresh(spark, src, lake, trigger="1 second")
+    try:
+        pipeline.bronze["part_feed"].processAllAvailable()
+        with pytest.raises(Exception, match="positive_size"):
+            pipeline.silver["part_feed"].processAllAvailable()
+        with pytest.raises(RuleViolation, match="positive_size"):
+            pipeline.refresh_gold()
+        assert not any(q.isActive for q in pipeline.silver.values())
+    finally:
+        pipeline.stop()
+    assert lake.snapshot("gold", "dim_part").versions() == []
 
 
 def test_fail_rule_aborts_the_batch_and_keeps_the_target(spark, sf001, scratch):
@@ -181,6 +219,7 @@ def test_running_pipeline_picks_up_new_files(spark, sf001, scratch):
         for q in pipeline.silver.values():
             q.processAllAvailable()
         gold = pipeline.refresh_gold()
+        assert spark.table("running_bronze.order_feed").count() == read_table(spark, sf001, "order_feed").count()
     finally:
         pipeline.stop()
     spec = SPECS["lineitem_feed"]
@@ -188,11 +227,19 @@ def test_running_pipeline_picks_up_new_files(spark, sf001, scratch):
     assert gold["fact_order"].count() == want
 
 
-def test_a_run_keeps_only_its_newest_two_versions(spark, sf001, scratch):
+def test_replaced_versions_stay_until_their_retention_ends(spark, sf001, scratch):
     src = os.path.join(scratch, "src")
     land(split_feed(sf001, src, "customer_feed", 3))
     lake = Lakehouse(spark, os.path.join(scratch, "lake"))
     got = medallion.silver_table(spark, src, "customer_feed", lake, max_files_per_trigger=1)
-    assert lake.snapshot("silver", "customer").versions() == [2, 3]
     spec = SPECS["customer_feed"]
     assert rows(got) == rows(latest_per_key(read_table(spark, sf001, "customer_feed"), spec.keys))
+    snapshot = lake.snapshot("silver", "customer")
+    assert snapshot.versions() == [1, 2, 3]
+    for _ in range(2):
+        snapshot.write_next(got)
+    snapshot.prune_own()
+    assert snapshot.versions() == [1, 2, 3, 4, 5]
+    # only versions that this object wrote and replaced are removed
+    snapshot.prune_own(min_age=0)
+    assert snapshot.versions() == [1, 2, 3, 5]

@@ -17,13 +17,13 @@ A ``SnapshotTable`` holds a keyed table that is rewritten as a whole: each
 write goes to a new numbered version folder, and readers only ever see the
 highest version that finished writing (Spark's committer leaves ``_SUCCESS``
 last). A reader therefore never sees a half-written table, and a failed write
-leaves the previous version current. Versions can be named after micro-batch
-ids, which makes re-running a batch after a failure a no-op. One writer at a
+leaves the previous version current. One writer at a
 time is assumed per table; streaming queries guarantee that for their sink.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from tiermart.sources import fs
 
 LAYERS = ("bronze", "silver", "gold")
+#: How long a replaced version stays readable, in seconds.
+RETENTION_SECONDS = 24 * 3600
 
 
 def clustered_write(df: DataFrame, path: str, cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -94,6 +96,10 @@ class Lakehouse:
             f"CREATE DATABASE IF NOT EXISTS {_quote(ns)} LOCATION {_sql_string(self.root + '/' + layer)}"
         )
         qualified = f"{_quote(ns)}.{_quote(name)}"
+        if self._is_plain_table(qualified):
+            # The name never vanishes for readers.
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_string(location)}")
+            return f"{ns}.{name}"
         # External table: dropping it only forgets the name, never the files.
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         ddl = f"CREATE TABLE {qualified} USING parquet LOCATION {_sql_string(location)}"
@@ -105,6 +111,12 @@ class Lakehouse:
         self.spark.sql(ddl)
         return f"{ns}.{name}"
 
+    def _is_plain_table(self, qualified: str) -> bool:
+        """Whether the name is taken by a table without partition columns;
+        the catalog lists partitions only when a table is created."""
+        catalog = self.spark.catalog
+        return catalog.tableExists(qualified) and not any(c.isPartition for c in catalog.listColumns(qualified))
+
     def materialize(self, df: DataFrame, layer: str, name: str, cluster_by: Sequence[str] = (),
                     comment: str = "") -> DataFrame:
         """Rebuild a table in full as a new snapshot version and publish it."""
@@ -122,7 +134,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[int] = []  # versions this object wrote, oldest first
+        self._written: list[tuple[int, float]] = []  # versions this object wrote and when, oldest first
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{self.PREFIX}{version:020d}"
@@ -168,14 +180,15 @@ class SnapshotTable:
         if self.is_complete(version):
             return False
         clustered_write(df, self.version_path(version), cluster_by)
-        self._written.append(version)
+        self._written.append((version, time.monotonic()))
         return True
 
-    def prune_own(self, keep: int = 2) -> None:
-        """Delete versions this object wrote earlier, keeping the newest
-        ``keep`` of them. Versions written by other runs are never touched."""
-        while len(self._written) > keep:
-            fs.delete_tree(self.spark, self.version_path(self._written.pop(0)))
+    def prune_own(self, min_age: float = RETENTION_SECONDS) -> None:
+        """Delete versions this object wrote that were replaced at least
+        ``min_age`` seconds ago; readers that began before must be done by
+        then. Versions written by other runs are never touched."""
+        while len(self._written) > 1 and time.monotonic() - self._written[1][1] >= min_age:
+            fs.delete_tree(self.spark, self.version_path(self._written.pop(0)[0]))
 
     def write_next(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
         latest = self.latest_version()

@@ -111,6 +111,13 @@ class RunningPipeline:
     buckets: int | None = None
 
     def refresh_gold(self) -> dict[str, DataFrame]:
+        """Publish bronze and rebuild gold. If a stream has failed, all are
+        stopped and its error is raised; a broken rule raises RuleViolation."""
+        for name, query in [*self.silver.items(), *self.bronze.items()]:
+            if query.exception() is not None:
+                self.stop()
+                raise self.flows[name].failure or query.exception()
+        publish_bronze(self.lake)
         return refresh_gold(self.spark, self.lake, self.buckets)
 
     def stop(self) -> None:

@@ -9,13 +9,11 @@ Each micro-batch of a source stream goes through one ``foreachBatch`` call:
 5. the surviving rows are merged into the silver table by key.
 
 Two layouts are offered. By default the merged table is written as a new
-version named after the batch id: readers always see a complete version and
-a replayed batch is skipped, at the price of rewriting the whole table each
-batch. With ``buckets`` set, the table lives in hash-bucket folders and a
+version: readers always see a complete version, at the price of rewriting the
+whole table each batch. With ``buckets`` set, the table lives in hash-bucket folders and a
 batch rewrites only the buckets its keys fall in, so the cost of a batch
-follows its size rather than the table's; the merge is idempotent, so a
-replayed batch leaves the table unchanged. Either way the latest row per key
-is kept by a total order, so the table is the same for any split of the
+follows its size rather than the table's. Either way the merge is idempotent,
+so a replayed batch changes no row, and the latest row per key is kept by a total order, so the table is the same for any split of the
 input into batches.
 """
 
@@ -25,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiermart.operators.latest import merge_latest
 from tiermart.operators.quality import RuleViolation, expect_or_drop, raise_on_failures, rule_metrics
 from tiermart.plans.order_system import TableSpec
 from tiermart.sources.lake import BucketedTable, Lakehouse
@@ -52,9 +49,6 @@ class SilverFlow:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Rules, counts and the keyed merge for one micro-batch."""
-        version = batch_id + 1
-        if self.bucketed is None and self.snapshot.is_complete(version):
-            return  # replay of a batch that already committed
         spark = batch.sparkSession
         batch = batch.persist()
         try:
@@ -76,22 +70,20 @@ class SilverFlow:
                 self.bucketed.merge(kept, self.spec.order_by, self.spec.cluster_by)
                 self.publish()
                 return
-            base = self.snapshot.read_or_empty(batch.schema, below=version)
-            merged = merge_latest(base, kept, self.spec.keys, self.spec.order_by)
-            self.snapshot.write(merged, version, self.spec.cluster_by)
-            self.publish(version)
-            # Each version is a whole table: keep the newest two this flow
-            # wrote, so a long-running stream does not pile up copies.
-            self.snapshot.prune_own(keep=2)
+            # The merge is idempotent, so a replayed batch changes no row, and
+            # whatever else wrote a version in between is kept.
+            self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
+            self.publish()
+            self.snapshot.prune_own()
         finally:
             batch.unpersist()
 
-    def publish(self, version: int | None = None) -> None:
+    def publish(self) -> None:
         """Point the silver table name at the current data."""
         if self.bucketed is not None:
             location = self.bucketed.path if self.bucketed.exists() else None
         else:
-            v = self.snapshot.latest_version() if version is None else version
+            v = self.snapshot.latest_version()
             location = None if v is None else self.snapshot.version_path(v)
         if location is not None:
             self.lake.publish("silver", self.spec.silver, location,
