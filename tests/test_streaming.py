@@ -194,12 +194,10 @@ def test_bucketed_silver_rewrites_only_touched_buckets(spark, sf001, scratch):
     from tiermart.sources.lake import BucketedTable
 
     table = BucketedTable(spark, lake.table_path("silver", "lineitem"), spec.keys, 16)
-    folders = {n: sorted(os.listdir(os.path.join(table.path, n))) for n in os.listdir(table.path) if n.startswith("_bucket=")}
+    before = table.versions()
     one = read_table(spark, sf001, "lineitem_feed").orderBy("l_orderkey", "l_linenumber", "change_seq").limit(1)
     table.merge(one, spec.order_by, spec.cluster_by)
-    after = {n: sorted(os.listdir(os.path.join(table.path, n))) for n in os.listdir(table.path) if n.startswith("_bucket=")}
-    changed = [n for n in folders if folders[n] != after[n]]
-    assert len(changed) == 1
+    assert sum(table.versions()[b] - before[b] for b in before) == 1
     # re-applying the same changes leaves the table as it was (idempotent)
     assert rows(table.read(read_table(spark, sf001, "lineitem_feed").schema)) == rows(want)
 

@@ -100,7 +100,7 @@ class OverrideTable:
 
         st = T.StructType.fromDDL(self.schema)
         if self.snapshot.latest_version() is None:
-            self.snapshot.write(spark.createDataFrame([], st), 1)
+            self.snapshot.write_next(spark.createDataFrame([], st))
         return self.snapshot.read(schema=st)
 
     def upsert(self, edits: DataFrame, columns: Sequence[str], stamp: Column) -> DataFrame:

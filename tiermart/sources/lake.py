@@ -4,32 +4,26 @@ A ``Lakehouse`` is a root folder with one namespace per layer (bronze,
 silver, gold). Tables are parquet folders registered in the session catalog
 as external tables, with a comment and properties.
 
-A ``BucketedTable`` is the layout for keyed tables too large to rewrite per
-update: rows are hash-partitioned into bucket folders by key, and a merge
-rewrites only the buckets its changes touch (Spark's dynamic partition
-overwrite), so an update costs what it touches, not the table size. Each
-bucket is replaced as a unit at commit. The merge keeps the latest row per
-key by a total order, which is idempotent and order-insensitive, so a batch
-re-run after a failure, even one that left some buckets committed, yields
-the same table.
-
-A ``SnapshotTable`` holds a keyed table that is rewritten as a whole: each
-write goes to a new numbered version folder, and readers only ever see the
-highest version that finished writing (Spark's committer leaves ``_SUCCESS``
-last). A reader therefore never sees a half-written table, and a failed write
-leaves the previous version current. One writer at a
-time is assumed per table; streaming queries guarantee that for their sink.
+A ``SnapshotTable`` is rewritten as a whole: each write goes to a folder of its
+own, which gets the next version number once it is complete. A
+``BucketedTable`` does the same for each hash bucket of a keyed table, so a
+merge rewrites only the buckets that its changes touch.
+
+In both, no folder that a reader may use is ever changed, and a lost writer
+leaves the table as it was. Two writers cannot take the same version number:
+the slower one merges again, into what the faster one wrote.
 """
 
 from __future__ import annotations
 
+import re
 import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tiermart.sources import fs
 
@@ -175,11 +169,14 @@ class SnapshotTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.version_path(v))
 
-    def write(self, df: DataFrame, version: int, cluster_by: Sequence[str] = ()) -> bool:
-        """Write ``version`` unless it is already complete (a replay)."""
-        if self.is_complete(version):
+    def _stage(self, df: DataFrame, cluster_by: Sequence[str]) -> str:
+        staged = f"{self.path}/_writing-{uuid.uuid4().hex}"
+        clustered_write(df, staged, cluster_by)
+        return staged
+
+    def _commit(self, staged: str, version: int) -> bool:
+        if not fs.move_new(self.spark, staged, self.version_path(version)):
             return False
-        clustered_write(df, self.version_path(version), cluster_by)
         self._written.append((version, time.monotonic()))
         return True
 
@@ -191,10 +188,12 @@ class SnapshotTable:
             fs.delete_tree(self.spark, self.version_path(self._written.pop(0)[0]))
 
     def write_next(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
-        latest = self.latest_version()
-        version = 1 if latest is None else latest + 1
-        self.write(df, version, cluster_by)
-        return version
+        """Replace the table; returns the new version."""
+        staged = self._stage(df, cluster_by)
+        while True:
+            version = (self.latest_version() or 0) + 1
+            if self._commit(staged, version):
+                return version
 
     def merge(
         self,
@@ -207,62 +206,103 @@ class SnapshotTable:
         latest row per key, and commit the result as the next version."""
         from tiermart.operators.latest import merge_latest
 
-        base = self.read_or_empty(changes.schema)
-        self.write_next(merge_latest(base, changes, keys, order_by), cluster_by)
-        return self.read(schema=changes.schema)
+        while True:
+            version = self.latest_version() or 0
+            base = self.read_or_empty(changes.schema, below=version + 1)
+            staged = self._stage(merge_latest(base, changes, keys, order_by), cluster_by)
+            if self._commit(staged, version + 1):
+                return self.read(schema=changes.schema)
+            fs.delete_tree(self.spark, staged)
 
 
 class BucketedTable:
-    """A keyed table in hash-bucket folders; merges rewrite touched buckets."""
+    """A keyed table in hash buckets; a merge rewrites the touched ones.
+
+    Folder names carry the number of buckets, which stays as the first merge
+    set it, whatever later callers ask for. A merge replaces bucket by bucket;
+    it is idempotent, so a batch that is run again after a failure completes it.
+    """
 
     BUCKET = "_bucket"
+    FOLDER = re.compile(r"bucket-(\d+)-of-(\d+)-version-(\d+)")
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
-        self.buckets = buckets
+        self._asked = buckets
+        self._written: dict[int, str] = {}  # current folders that this object wrote, by bucket
+        self._replaced: list[tuple[str, float]] = []  # those it replaced since, and when
+
+    def _folders(self) -> list[tuple[int, int, int]]:
+        """(bucket, number of buckets, version) of every folder."""
+        found = map(self.FOLDER.fullmatch, fs.list_names(self.spark, self.path, dirs_only=True))
+        return [tuple(map(int, m.groups())) for m in found if m]
+
+    @property
+    def buckets(self) -> int:
+        return next((of for _, of, _ in self._folders()), self._asked)
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def versions(self) -> dict[int, int]:
+        """The current version of each bucket that has rows."""
+        return {bucket: version for bucket, _, version in sorted(self._folders())}
+
+    def _folder(self, bucket: int, buckets: int, version: int) -> str:
+        return f"bucket-{bucket:05d}-of-{buckets:05d}-version-{version:010d}"
 
     def exists(self) -> bool:
-        """True once a merge has committed at least one bucket folder."""
-        prefix = self.BUCKET + "="
-        return any(n.startswith(prefix) for n in fs.list_names(self.spark, self.path, dirs_only=True))
+        return bool(self._folders())
+
+    def location(self) -> str:
+        """One path pattern that covers the current folders."""
+        buckets = self.buckets
+        return f"{self.path}/{{{','.join(self._folder(b, buckets, v) for b, v in self.versions().items())}}}"
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """Current rows (without the bucket column); empty if never written."""
-        if not self.exists():
+        """Current rows; empty if never written."""
+        return self._read(schema, self.versions())
+
+    def _read(self, schema: T.StructType, versions: Mapping[int, int]) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], schema)
-        with_bucket = T.StructType([*schema.fields, T.StructField(self.BUCKET, T.IntegerType())])
-        return self.spark.read.schema(with_bucket).parquet(self.path).select(*schema.fieldNames())
+        buckets = self.buckets
+        return self.spark.read.schema(schema).parquet(
+            *[f"{self.path}/{self._folder(b, buckets, v)}" for b, v in versions.items()]
+        )
 
-    def merge(
-        self,
-        changes: DataFrame,
-        order_by: Sequence[str],
-        cluster_by: Sequence[str] = (),
-    ) -> None:
-        """Upsert ``changes``: only buckets holding a changed key are read and
-        rewritten; the scan of the table is pruned to those buckets."""
+    def merge(self, changes: DataFrame, order_by: Sequence[str], cluster_by: Sequence[str] = ()) -> None:
+        """Upsert ``changes`` by key, keeping the latest row."""
         from tiermart.operators.latest import merge_latest
 
-        columns = changes.columns
-        incoming = changes.withColumn(self.BUCKET, self.bucket_of())
-        if self.exists():
-            touched = incoming.select(self.BUCKET).distinct()
-            current = self.spark.read.schema(incoming.schema).parquet(self.path)
-            base = current.join(touched, self.BUCKET, "left_semi").select(*columns, self.BUCKET)
-        else:
-            base = self.spark.createDataFrame([], incoming.schema)
-        merged = merge_latest(base, incoming, (self.BUCKET, *self.keys), order_by)
-        merged = merged.repartition(self.BUCKET)
-        if cluster_by:
-            merged = merged.sortWithinPartitions(*cluster_by)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.BUCKET)
-            .parquet(self.path)
-        )
+        buckets = self.buckets
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+        while touched:
+            versions = {b: v for b, v in self.versions().items() if b in touched}
+            base = self._read(changes.schema, versions)
+            merged = merge_latest(base, changes.where(bucket.isin(touched)), self.keys, order_by)
+            staged = f"{self.path}/_writing-{uuid.uuid4().hex}"
+            (
+                merged.withColumn(self.BUCKET, bucket)
+                .repartitionByRange(self.BUCKET, *cluster_by, F.xxhash64(*self.keys))
+                .sortWithinPartitions(self.BUCKET, *cluster_by)
+                .write.partitionBy(self.BUCKET)
+                .parquet(staged)
+            )
+            taken = []
+            for b in touched:
+                target = f"{self.path}/{self._folder(b, buckets, versions.get(b, 0) + 1)}"
+                if not fs.move_new(self.spark, f"{staged}/{self.BUCKET}={b}", target):
+                    taken.append(b)
+                    continue
+                if b in self._written:
+                    self._replaced.append((self._written[b], time.monotonic()))
+                self._written[b] = target
+            fs.delete_tree(self.spark, staged)
+            touched = taken
+
+    def prune_own(self, min_age: float = RETENTION_SECONDS) -> None:
+        """Delete folders this object wrote that were replaced at least
+        ``min_age`` seconds ago."""
+        while self._replaced and time.monotonic() - self._replaced[0][1] >= min_age:
+            fs.delete_tree(self.spark, self._replaced.pop(0)[0])

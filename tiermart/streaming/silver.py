@@ -3,18 +3,17 @@
 Each micro-batch of a source stream goes through one ``foreachBatch`` call:
 
 1. every rule is counted over the batch's rows (one aggregate);
-2. a fail rule with a violation aborts the query before anything is written;
-3. the counts are written under the batch id (overwritten on a replay);
+2. the counts are written under the batch id (overwritten on a replay);
+3. a fail rule with a violation aborts the query before any row is written;
 4. drop rules remove their rows;
 5. the surviving rows are merged into the silver table by key.
 
-Two layouts are offered. By default the merged table is written as a new
-version: readers always see a complete version, at the price of rewriting the
-whole table each batch. With ``buckets`` set, the table lives in hash-bucket folders and a
-batch rewrites only the buckets its keys fall in, so the cost of a batch
-follows its size rather than the table's. Either way the merge is idempotent,
-so a replayed batch changes no row, and the latest row per key is kept by a total order, so the table is the same for any split of the
-input into batches.
+By default a batch rewrites the whole table as a new version. With ``buckets``
+set, a new table is kept in hash buckets and a batch rewrites only those its
+keys fall in, so its cost follows its size rather than the table's. A table
+stays in the layout it was created with. The merge is idempotent and keeps the
+latest row per key by a total order, so a replayed batch changes no row and any
+split of the input into batches gives the same table.
 """
 
 from __future__ import annotations
@@ -38,10 +37,9 @@ class SilverFlow:
         self.lake = lake
         self.spec = spec
         self.snapshot = lake.snapshot("silver", spec.silver)
-        self.bucketed = (
-            BucketedTable(lake.spark, lake.table_path("silver", spec.silver), spec.keys, buckets)
-            if buckets else None
-        )
+        bucketed = BucketedTable(lake.spark, self.snapshot.path, spec.keys, buckets or 1)
+        in_buckets = bucketed.exists() or (buckets and self.snapshot.latest_version() is None)
+        self.bucketed = bucketed if in_buckets else None
         self.failure: RuleViolation | None = None
 
     def metrics_path(self, batch_id: int) -> str:
@@ -49,39 +47,42 @@ class SilverFlow:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Rules, counts and the keyed merge for one micro-batch."""
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            counts = rule_metrics(batch, self.spec.source, self.spec.rules).collect()
-            try:
-                raise_on_failures(self.spec.source, counts)
-            except RuleViolation as exc:
-                self.failure = exc
-                raise
-            (
-                spark.createDataFrame(counts, "dataset STRING, rule STRING, action STRING, passed BIGINT, failed BIGINT")
-                .drop("dataset")
-                .coalesce(1)
-                .write.mode("overwrite")
-                .parquet(self.metrics_path(batch_id))
-            )
+            if self.spec.rules:
+                self._check(batch, batch_id)
             kept = expect_or_drop(batch, self.spec.rules)
             if self.bucketed is not None:
                 self.bucketed.merge(kept, self.spec.order_by, self.spec.cluster_by)
-                self.publish()
-                return
-            # The merge is idempotent, so a replayed batch changes no row, and
-            # whatever else wrote a version in between is kept.
-            self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
+            else:
+                self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
             self.publish()
-            self.snapshot.prune_own()
+            (self.bucketed or self.snapshot).prune_own()
         finally:
             batch.unpersist()
 
+    def _check(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the rules, store the counts, and raise if a fail rule is broken."""
+        counts = rule_metrics(batch, self.spec.source, self.spec.rules).collect()
+        (
+            batch.sparkSession.createDataFrame(
+                counts, "dataset STRING, rule STRING, action STRING, passed BIGINT, failed BIGINT"
+            )
+            .drop("dataset")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .parquet(self.metrics_path(batch_id))
+        )
+        try:
+            raise_on_failures(self.spec.source, counts)
+        except RuleViolation as exc:
+            self.failure = exc
+            raise
+
     def publish(self) -> None:
         """Point the silver table name at the current data."""
         if self.bucketed is not None:
-            location = self.bucketed.path if self.bucketed.exists() else None
+            location = self.bucketed.location() if self.bucketed.exists() else None
         else:
             v = self.snapshot.latest_version()
             location = None if v is None else self.snapshot.version_path(v)
