@@ -12,7 +12,7 @@ def plan(df) -> str:
 
 
 def test_no_python_or_cartesian_nodes(spark, sf001):
-    for job in (sm.kpis_job, sm.top_customers_job, sm.trailing_customers_by_month_job, ss.fact_order_job):
+    for job in (sm.kpis_job, sm.top_customers_job, sm.trailing_customers_by_month_job, ss.profit_job):
         p = plan(job(spark, sf001))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in p, (job.__name__, bad)

@@ -176,9 +176,11 @@ def test_refresh_in_two_halves_equals_one_run(spark, sf001, scratch):
     bronze = spark.table("halves_bronze.order_feed").count()
     assert bronze == read_table(spark, sf001, "order_feed").count()
     # a further run with no new rows changes nothing
+    built = lake.snapshot("gold", "fact_order").versions()
     again = {(r["layer"], r["table_name"]): r["row_count"]
              for r in medallion.refresh(spark, src, lake, buckets=8).collect()}
     assert again == counts
+    assert lake.snapshot("gold", "fact_order").versions() == built
 
 
 def test_bucketed_silver_rewrites_only_touched_buckets(spark, sf001, scratch):

@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.functions.columns import lag_days, surrogate_key
+from tiermart.functions.columns import lag_days, net_amount, surrogate_key
 from tiermart.operators.latest import latest_per_key
 from tiermart.operators.lookups import join_geography
-from tiermart.operators.quality import apply_rules
-from tiermart.plans.order_system import SPECS, current, valid_current_orders
+from tiermart.plans.order_system import current, valid_current_orders
+from tiermart.session import new_work_dir
+from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import SourceTables
 
 ORDERS_ENRICHED_COLUMNS = (
@@ -178,56 +179,39 @@ def fact_order_batch(lines: DataFrame, orders: DataFrame, offers: DataFrame) ->
     return _fact(lines, orders, offers, "inner").select(*FACT_COLUMNS)
 
 
-# ------------------------------------------------------ silver, as a batch
-def silver_batch(tables: SourceTables, source: str) -> DataFrame:
-    """Rules then latest row per key over a whole source table: what the
-    silver stream holds after it drains, for any split into micro-batches."""
-    spec = SPECS[source]
-    return latest_per_key(apply_rules(tables.read(source), spec.rules), spec.keys, spec.order_by)
+# ---------------------------------------------- jobs over a source folder
+def _stored(df: DataFrame, layer: str, name: str, cluster_by: tuple[str, ...]) -> DataFrame:
+    """The model rebuilt as a table of a fresh lakehouse."""
+    lake = Lakehouse(df.sparkSession, new_work_dir(df.sparkSession, "batch_lakehouse"))
+    return lake.materialize(df, layer, name, cluster_by)
 
 
-# ---------------------------------------------- jobs over a source folder
 def orders_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders with their current customer's segment, nation and region."""
     t = SourceTables(spark, source_dir)
-    return orders_enriched(current(t, "order_feed", ["o_shippriority"]), current(t, "customer_feed", ["c_mktsegment"]),
+    built = orders_enriched(current(t, "order_feed", ["o_shippriority"]), current(t, "customer_feed", ["c_mktsegment"]),
                            t.read("nation_ref"), t.read("region_ref"))
-
-
-def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with ids, from silver customers, nations and regions (rules applied)."""
-    t = SourceTables(spark, source_dir)
-    return dim_customer(silver_batch(t, "customer_feed"), silver_batch(t, "nation_ref"),
-                        silver_batch(t, "region_ref"))
-
-
-def dim_part_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Part dimension with ids, from silver parts; a part size that breaks its fail rule stops the job."""
-    return dim_part(silver_batch(SourceTables(spark, source_dir), "part_feed"))
-
-
-def dim_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Supplier dimension with ids, from silver suppliers, nations and regions (rules applied)."""
-    t = SourceTables(spark, source_dir)
-    return dim_supplier(silver_batch(t, "supplier_feed"), silver_batch(t, "nation_ref"),
-                        silver_batch(t, "region_ref"))
+    return _stored(built, "silver", "orders_enriched", ("o_orderdate",))
 
 
 def dim_customer_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch customer dimension: current customers with defaulted geography, no ids, no rules."""
     t = SourceTables(spark, source_dir)
-    return dim_customer(current(t, "customer_feed", ["c_mktsegment"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    built = dim_customer(current(t, "customer_feed", ["c_mktsegment"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    return _stored(built, "gold", "dim_customer_batch", ("customer_key",))
 
 
 def dim_part_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch part dimension: current parts, renamed, no ids, no rules."""
-    return dim_part(current(SourceTables(spark, source_dir), "part_feed"), with_id=False)
+    built = dim_part(current(SourceTables(spark, source_dir), "part_feed"), with_id=False)
+    return _stored(built, "gold", "dim_part_batch", ("part_key",))
 
 
 def dim_supplier_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch supplier dimension: current suppliers with defaulted geography, no ids, no rules."""
     t = SourceTables(spark, source_dir)
-    return dim_supplier(current(t, "supplier_feed", ["s_phone"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    built = dim_supplier(current(t, "supplier_feed", ["s_phone"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    return _stored(built, "gold", "dim_supplier_batch", ("supplier_key",))
 
 
 def gold_tables(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -253,18 +237,49 @@ GOLD_CLUSTER_BY = {
 }
 
 
-def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order-line fact over silver, with day lags and dimension ids; every current line is kept."""
-    t = SourceTables(spark, source_dir)
-    silver = {SPECS[s].silver: silver_batch(t, s) for s in SPECS}
-    return gold_tables(silver)["fact_order"]
+def _batch_fact(t: SourceTables) -> DataFrame:
+    return fact_order_batch(current(t, "lineitem_feed", ["l_receiptdate"]), current(t, "order_feed", ["o_orderdate"]),
+                            current(t, "partsupp_feed", ["ps_supplycost"]))
 
 
 def fact_order_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch order-line fact: current lines with a matching order, left-joined to offers."""
+    built = _batch_fact(SourceTables(spark, source_dir))
+    return _stored(built, "gold", "fact_order_batch", ("calendar_order_key", "customer_key"))
+
+
+def profit(fact: DataFrame, customers: DataFrame, parts: DataFrame) -> DataFrame:
+    """Net revenue, supply cost and profit per order year, customer region and
+    part brand, from the batch fact and dimensions.
+
+    Lines without a supply cost count towards revenue but neither towards cost
+    nor profit; ``uncosted_lines`` says how many there are. A missing dimension
+    row gives NULL.
+    """
+    net = net_amount("order_extended_price_usd", "order_discount_usd")
+    cost = F.col("part_supply_cost_usd") * F.col("order_quantity")
+    lines = fact.select(F.year("calendar_order_key").alias("order_year"), "customer_key", "part_key",
+                        net.alias("net"), cost.alias("cost"), F.when(cost.isNotNull(), net).alias("costed_net"))
+    sums = (
+        lines.join(parts.select("part_key", "part_brand"), "part_key", "left")
+        .join(customers.select("customer_key", "customer_region"), "customer_key", "left")
+        .groupBy("order_year", "customer_region", "part_brand")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("net").cast("decimal(38,4)").alias("net_revenue"),
+            F.count_if(F.col("cost").isNull()).alias("uncosted_lines"),
+            F.sum("cost").cast("decimal(38,4)").alias("supply_cost"),
+            F.sum("costed_net").alias("_costed_net"),
+        )
+    )
+    return sums.withColumn("profit", (F.col("_costed_net") - F.col("supply_cost")).cast("decimal(38,4)")).drop("_costed_net")
+
+
+def profit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per order year, customer region and part brand over current lines."""
     t = SourceTables(spark, source_dir)
-    return fact_order_batch(current(t, "lineitem_feed", ["l_receiptdate"]), current(t, "order_feed", ["o_orderdate"]),
-                            current(t, "partsupp_feed", ["ps_supplycost"]))
+    customers = dim_customer(current(t, "customer_feed", ["c_mktsegment"]), t.read("nation_ref"), t.read("region_ref"), with_id=False)
+    return profit(_batch_fact(t), customers, dim_part(current(t, "part_feed"), with_id=False))
 
 
 def lag_profile(lines: DataFrame, orders: DataFrame) -> DataFrame:

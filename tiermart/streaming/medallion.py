@@ -16,7 +16,10 @@ rebuilt in full, then checked for unique, non-NULL keys.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,10 +40,27 @@ from tiermart.plans.star_schema import (
     orders_enriched,
 )
 from tiermart.session import new_work_dir
+from tiermart.sources import fs
 from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import ANY_AGE, MEDALLION_SOURCES, SourceTables, schema_of, stream_table
 from tiermart.streaming.bronze import AVAILABLE_NOW, await_all, publish_bronze, start_bronze
 from tiermart.streaming.silver import SilverFlow, await_flows, read_rule_metrics
+from tiermart.streaming.updates import record_rule_counts
+
+#: The unique key of each gold table.
+GOLD_KEYS = {
+    "dim_customer": ("customer_key",),
+    "dim_part": ("part_key",),
+    "dim_supplier": ("supplier_key",),
+    "fact_order": ("order_header_code", "order_line_code"),
+}
+#: The sources whose silver tables each gold table is built from.
+GOLD_SOURCES = {
+    "dim_customer": ("customer_feed", "nation_ref", "region_ref"),
+    "dim_part": ("part_feed",),
+    "dim_supplier": ("supplier_feed", "nation_ref", "region_ref"),
+    "fact_order": ("lineitem_feed", "order_feed", "partsupp_feed", "customer_feed", "part_feed", "supplier_feed"),
+}
 
 
 def _count(df: DataFrame, **labels: str) -> DataFrame:
@@ -85,18 +105,24 @@ def refresh_gold(spark: SparkSession, lake: Lakehouse, buckets: int | None = Non
     """Rebuild the dimensions and the fact from current silver, publish them.
 
     The four rebuilds are independent jobs over the same silver tables, so
-    they are submitted together and Spark schedules them side by side.
+    they are submitted together and Spark schedules them side by side. If gold
+    was built from the very files that silver has now, it is left as it is.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    built = gold_tables(current_silver(spark, lake, buckets))
+    silver = current_silver(spark, lake, buckets)
+    files = sorted(f for df in silver.values() for f in df.inputFiles())
+    built_from = f"{lake.root}/gold/_built_from/{hashlib.sha256(chr(10).join(files).encode()).hexdigest()}"
+    if fs.exists(spark, built_from):
+        return {name: lake.snapshot("gold", name).read() for name in GOLD_KEYS}
+    built = gold_tables(silver)
 
     def rebuild(item):
         name, df = item
         return name, lake.materialize(df, "gold", name, GOLD_CLUSTER_BY[name], comment=f"Gold {name}")
 
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        return dict(pool.map(rebuild, built.items()))
+        gold = dict(pool.map(rebuild, built.items()))
+    fs.touch(spark, built_from)
+    return gold
 
 
 @dataclass
@@ -133,12 +159,15 @@ def refresh(
     trigger: str = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
     buckets: int | None = None,
+    update_id: int | None = None,
 ) -> DataFrame | RunningPipeline:
     """One incremental update of every layer, in dependency order.
 
     Returns ``layer, table_name, row_count`` per published table when the
     trigger drains and stops; a running pipeline otherwise. ``buckets`` picks
-    the bucketed silver layout (see ``tiermart.streaming.silver``).
+    the bucketed silver layout (see ``tiermart.streaming.silver``). With an
+    ``update_id``, the rules are counted over the rows that this update brings,
+    also if it then fails (see ``rule_counts_by_update``).
     """
     bronze = start_bronze(spark, source_dir, lake, MEDALLION_SOURCES, trigger, max_files_per_trigger)
     if trigger != AVAILABLE_NOW:
@@ -147,6 +176,8 @@ def refresh(
         return RunningPipeline(spark, lake, bronze, queries, flows, buckets)
     await_all(bronze)
     publish_bronze(lake)
+    if update_id is not None:
+        record_rule_counts(lake, silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES), update_id)
     streams = silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES, max_files_per_trigger)
     queries, flows = start_silver(lake, streams, AVAILABLE_NOW, buckets)
     await_flows(queries, flows)
@@ -197,8 +228,9 @@ def create_bronze_views(spark: SparkSession, source_dir: str, tables: Sequence[s
     return names
 
 
-def batch_build(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFrame:
-    """Rebuild the batch models in dependency order; ``model_name, row_count``."""
+def build_models(spark: SparkSession, source_dir: str, lake: Lakehouse) -> dict[str, DataFrame]:
+    """Rebuild and store the batch models in dependency order, then check the
+    key of each."""
     create_bronze_views(spark, source_dir)
 
     def view_current(source: str) -> DataFrame:
@@ -223,10 +255,30 @@ def batch_build(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFr
         "gold", "fact_order_batch", ("calendar_order_key", "customer_key"))
     for name, df in built.items():
         check_keys(df, name, BATCH_MODEL_KEYS[name])
-    return _union([
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
-        for name, df in built.items()
-    ])
+    return built
+
+
+def batch_build(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFrame:
+    """Rebuild the batch models; ``model_name, row_count``."""
+    return _union([_count(df, model_name=name) for name, df in build_models(spark, source_dir, lake).items()])
+
+
+def missing_references(models: dict[str, DataFrame]) -> DataFrame:
+    """Keys that the stored fact uses and its dimensions lack, with the number
+    and price of their lines: ``dimension, missing_key, line_count,
+    extended_price_usd``. Lines are summed per key before the lookup."""
+    missing = []
+    for dimension in ("customer", "part", "supplier"):
+        key = f"{dimension}_key"
+        used = models["fact_order_batch"].where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("order_extended_price_usd").cast("decimal(28,2)").alias("extended_price_usd"),
+        )
+        missing.append(
+            used.join(models[f"dim_{dimension}_batch"].select(key), key, "left_anti")
+            .select(F.lit(dimension).alias("dimension"), F.col(key).alias("missing_key"), "line_count", "extended_price_usd")
+        )
+    return _union(missing)
 
 
 # ---------------------------------------------- jobs over a source folder
@@ -236,16 +288,14 @@ def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     await_all(start_bronze(spark, source_dir, lake))
     publish_bronze(lake)
     tables = SourceTables(spark, source_dir)
-    rows = []
+    counts = []
     for s in MEDALLION_SOURCES:
-        src = tables.read(s).agg(F.count(F.lit(1)).alias("source_rows"))
-        brz = spark.read.parquet(lake.table_path("bronze", s)).agg(F.count(F.lit(1)).alias("bronze_rows"))
-        one = F.lit(1).alias("_one")
-        rows.append(
-            src.select("*", one).join(brz.select("*", one), "_one")
-            .select(F.lit(s).alias("table_name"), "source_rows", "bronze_rows")
-        )
-    return _union(rows)
+        counts.append(_count(tables.read(s), table_name=s, layer="source"))
+        counts.append(_count(spark.read.parquet(lake.table_path("bronze", s)), table_name=s, layer="bronze"))
+    return _union(counts).groupBy("table_name").agg(
+        F.sum(F.when(F.col("layer") == "source", F.col("row_count"))).alias("source_rows"),
+        F.sum(F.when(F.col("layer") == "bronze", F.col("row_count"))).alias("bronze_rows"),
+    )
 
 
 def silver_table(spark: SparkSession, source_dir: str, source: str, lake: Lakehouse | None = None,
@@ -311,8 +361,6 @@ def record_expectations(spark: SparkSession, source_dir: str, lake: Lakehouse, u
 
 def expectation_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass and fail counts of every rule over every row of the sources."""
-    import uuid
-
     lake = Lakehouse(spark, new_work_dir(spark, "lakehouse"))
     return record_expectations(spark, source_dir, lake, uuid.uuid4().hex).orderBy("dataset", "rule")
 
@@ -334,3 +382,38 @@ def medallion_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_medallion_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The batch model build into a fresh lakehouse, with row counts."""
     return batch_build(spark, source_dir, Lakehouse(spark, new_work_dir(spark, "batch_lakehouse")))
+
+
+def model_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the batch models, check their keys, and report missing references."""
+    return missing_references(build_models(spark, source_dir, Lakehouse(spark, new_work_dir(spark, "batch_lakehouse"))))
+
+
+def gold_table(spark: SparkSession, source_dir: str, name: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Bring the silver tables that a gold table needs up to date, then rebuild,
+    store and publish it."""
+    lake = lake or Lakehouse(spark, new_work_dir(spark, "lakehouse"))
+    streams = {s: stream_table(spark, source_dir, s) for s in GOLD_SOURCES[name]}
+    await_flows(*start_silver(lake, streams))
+    built = gold_tables(current_silver(spark, lake))[name]
+    return lake.materialize(built, "gold", name, GOLD_CLUSTER_BY[name], comment=f"Gold {name}")
+
+
+def dim_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with ids, from silver customers, nations and regions."""
+    return gold_table(spark, source_dir, "dim_customer")
+
+
+def dim_part_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Part dimension with ids, from silver parts; a bad part size stops the job."""
+    return gold_table(spark, source_dir, "dim_part")
+
+
+def dim_supplier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier dimension with ids, from silver suppliers, nations and regions."""
+    return gold_table(spark, source_dir, "dim_supplier")
+
+
+def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line fact over silver, with day lags and dimension ids; every current line is kept."""
+    return gold_table(spark, source_dir, "fact_order")
