@@ -22,12 +22,6 @@ def surrogate_key(key: Column | str) -> Column:
     return F.xxhash64(_col(key).cast("bigint"))
 
 
-def fill_default(c: Column | str, fallback) -> Column:
-    """The value, or ``fallback`` (a literal or a column) when it is NULL."""
-    fb = fallback if isinstance(fallback, Column) else F.lit(fallback)
-    return F.coalesce(_col(c), fb)
-
-
 def lag_days(end: Column | str, start: Column | str) -> Column:
     """Signed whole days from ``start`` to ``end``; NULL if either is NULL."""
     return F.datediff(_col(end), _col(start))
@@ -38,14 +32,6 @@ def month_of(d: Column | str) -> Column:
     return F.trunc(_col(d).cast("date"), "month")
 
 
-def year_of(d: Column | str) -> Column:
-    return F.year(_col(d))
-
-
-def string_length(c: Column | str) -> Column:
-    return F.length(_col(c))
-
-
 def split_element(c: Column | str, sep: str, index: int) -> Column:
     """Element ``index`` (0-based) of the string split on a literal separator.
 

@@ -1,42 +1,19 @@
 """Trailing-window distinct counts over calendar days.
 
-Spark rejects distinct aggregates over window frames, and per-row frames of
-distinct sets would not scale anyway. Two plans are used, by window length.
-
-Short windows fan out: each distinct (group, value, day) is sent to the
-anchor days whose range contains it, and anchors are counted with a grouped
-distinct count. The work is the distinct pairs times the window length, all
-of it partitioned; it has the fewest stages, so it wins for a week.
-
-Long windows use coverage runs:
-
-1. keep each distinct (group, value, day) once;
-2. a day ``d`` makes the value count towards anchors ``d + lo .. d + hi``;
-   per value, consecutive days whose anchor ranges overlap or touch merge
-   into one run covering ``first + lo .. last + hi``;
-3. each run becomes two events on the calendar: +1 where it starts and -1
-   the day after it ends, summed per day;
-4. a running sum over the days then gives, for every anchor, the number of
-   distinct values whose run covers it.
-
-The work is linear in the distinct (value, day) pairs whatever the window
-length. The per-value window holds at most one row per calendar day, so a
-value holding a large share of all rows stays bounded, and the running sum
-holds only event days and anchors, which the calendar bounds.
+Spark rejects distinct aggregates over window frames. Instead, each distinct
+(group, value, day) is sent to the anchor days whose range contains it, and
+these are counted with a grouped distinct count. The work is the distinct pairs
+times the days of the range, all of it partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Longest window (in days) counted by fanning days out; longer ones use runs.
-FAN_OUT_MAX_DAYS = 31
-
-
 def trailing_distinct(
     df: DataFrame,
     date_col: str,
@@ -64,10 +41,7 @@ def trailing_distinct(
         .distinct()
     )
     wanted_anchors = anchors.select(*parts, F.col(anchor_col).cast("date").alias("_at")).distinct()
-    if days <= FAN_OUT_MAX_DAYS:
-        counted = _fan_out(pairs, wanted_anchors, parts, lo, hi, out_col)
-    else:
-        counted = _runs(pairs, wanted_anchors, parts, lo, hi, days, out_col)
+    counted = _fan_out(pairs, wanted_anchors, parts, lo, hi, out_col)
     return counted.select(*parts, F.col("_at").alias(anchor_col), F.col(out_col).cast("bigint").alias(out_col))
 
 
@@ -94,43 +68,3 @@ def _fan_out(pairs: DataFrame, anchors: DataFrame, parts: list[str], lo: int, hi
         anchors.join(hits, _null_safe_on(parts, "", "_f"), "left")
         .select(*parts, "_at", F.coalesce(F.col(out_col), F.lit(0)).alias(out_col))
     )
-
-
-def _runs(pairs: DataFrame, anchors: DataFrame, parts: list[str], lo: int, hi: int, days: int,
-          out_col: str) -> DataFrame:
-    by_value = Window.partitionBy(*parts, "_value").orderBy("_day")
-    gap = F.datediff(F.col("_day"), F.lag("_day").over(by_value))
-    runs = (
-        pairs.withColumn("_new", F.when(gap.isNull() | (gap > days), 1).otherwise(0))
-        .withColumn("_run", F.sum("_new").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*parts, "_value", "_run")
-        .agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
-    )
-    # Both events of a run come from one pass over the runs.
-    events = (
-        runs.select(
-            *parts,
-            F.inline(F.array(
-                F.struct(F.date_add("_first", lo).alias("_at"), F.lit(1).alias("_delta")),
-                F.struct(F.date_add("_last", hi + 1).alias("_at"), F.lit(-1).alias("_delta")),
-            )),
-        )
-        .groupBy(*parts, "_at")
-        .agg(F.sum("_delta").alias("_delta"))
-        .withColumn("_anchor_row", F.lit(0))
-    )
-    wanted = anchors.select(*parts, "_at", F.lit(0).cast("bigint").alias("_delta"), F.lit(1).alias("_anchor_row"))
-    # Events on an anchor's own day count for it, so they sort first.
-    by_day = Window.partitionBy(*parts).orderBy("_at", "_anchor_row").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        events.unionByName(wanted)
-        .withColumn(out_col, F.sum("_delta").over(by_day))
-        .where(F.col("_anchor_row") == 1)
-        .select(*parts, "_at", out_col)
-    )
-
-
-def last_date_per_group(df: DataFrame, date_col: str, by: Sequence[str], out_col: str) -> DataFrame:
-    """The latest ``date_col`` per group: the anchor of a semi-additive
-    "last" measure when the date itself is not among the grouping columns."""
-    return df.groupBy(*by).agg(F.max(F.col(date_col).cast("date")).alias(out_col))

@@ -50,11 +50,6 @@ def accepted_edits(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
     return validate(edits, customer_feed).where("accepted").drop("accepted", "reason")
 
 
-def rejected_edits(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
-    """The distinct edits that fail validation, with their reasons."""
-    return validate(edits, customer_feed).where("NOT accepted")
-
-
 def winning_edits(edits: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """The last accepted edit of each customer."""
     return latest_edit_per_key(accepted_edits(edits, customer_feed), "c_custkey", EDIT_ORDER)

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.columns import format_measure
-from tiermart.operators.lookups import bounded_broadcast
 from tiermart.operators.trailing import trailing_distinct
 
 SUM, COUNT_DISTINCT, APPROX_COUNT_DISTINCT, MAX, RATIO, TRAILING = (
@@ -52,7 +51,6 @@ class JoinNode:
     left_on: str
     right_on: str
     parent: str | None = None
-    broadcast_rows: int | None = None  # broadcast only if at most this many rows
 
 
 @dataclass(frozen=True)
@@ -191,10 +189,7 @@ class MetricModel:
         if self.filter:
             df = df.where(F.expr(self.filter))
         for j in self._joins_needed(dims, measures):
-            right = j.source
-            if j.broadcast_rows is not None:
-                right = bounded_broadcast(right, j.broadcast_rows)
-            df = df.join(right, df[j.left_on] == right[j.right_on], "left")
+            df = df.join(j.source, df[j.left_on] == j.source[j.right_on], "left")
         for d in dims:
             df = df.withColumn(d, self._dim(d).column())
         return df
@@ -327,10 +322,7 @@ class MetricModel:
         if self.filter:
             df = df.where(F.expr(self.filter))
         for j in self.joins:
-            right = j.source
-            if j.broadcast_rows is not None:
-                right = bounded_broadcast(right, j.broadcast_rows)
-            df = df.join(right, df[j.left_on] == right[j.right_on], "left")
+            df = df.join(j.source, df[j.left_on] == j.source[j.right_on], "left")
         # Joined tables may share column names (for example their change
         # sequence); keep the first and suffix the others.
         seen: dict[str, int] = {}

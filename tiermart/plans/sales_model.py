@@ -28,9 +28,6 @@ from tiermart.plans.metrics import (
 from tiermart.plans.order_system import current
 from tiermart.sources.tables import SourceTables
 
-# Nations are a fixed reference list; broadcast it when it stays this small.
-NATION_BROADCAST_ROWS = 10_000
-
 USD2 = Format("currency", 2, True)
 COUNT0 = Format("number", 0, True)
 
@@ -42,8 +39,7 @@ def sales_model(orders: DataFrame, customers: DataFrame, nations: DataFrame) ->
         source=orders,
         joins=(
             JoinNode("customer", customers, "o_custkey", "c_custkey"),
-            JoinNode("nation", nations, "c_nationkey", "n_nationkey", parent="customer",
-                     broadcast_rows=NATION_BROADCAST_ROWS),
+            JoinNode("nation", nations, "c_nationkey", "n_nationkey", parent="customer"),
         ),
         filter="o_orderdate >= DATE'1995-01-01'",
         dimensions=(

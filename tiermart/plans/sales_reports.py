@@ -17,7 +17,6 @@ from tiermart.functions.columns import (
     month_of,
     net_amount,
 )
-from tiermart.operators.lookups import bounded_broadcast
 from tiermart.plans.order_system import current
 from tiermart.sources.tables import SourceTables
 
@@ -66,7 +65,7 @@ def sales_by_status(orders: DataFrame) -> DataFrame:
 
 def sales_top_customers(orders: DataFrame, customers: DataFrame, nations: DataFrame, k: int = 20) -> DataFrame:
     """Top ``k`` (name, segment, nation) groups by revenue, inner joins."""
-    n = bounded_broadcast(nations.select("n_nationkey", "n_name"))
+    n = nations.select("n_nationkey", "n_name")
     joined = (
         orders.join(customers, orders.o_custkey == customers.c_custkey, "inner")
         .join(n, F.col("c_nationkey") == F.col("n_nationkey"), "inner")

@@ -6,9 +6,8 @@ left joins, so a line survives without its order). The batch build omits the
 ids and inner-joins lines to enriched orders. Missing geography becomes
 ``'Unknown'``; a missing customer segment stays NULL.
 
-Joins are declared and left to the planner: nations and regions are broadcast
-after a size check, and customers, parts and offers, which grow with the
-data, are joined by shuffle unless adaptive execution finds them small.
+Joins are declared and left to the planner, which broadcasts a side only if
+its size is known to be small.
 """
 
 from __future__ import annotations
