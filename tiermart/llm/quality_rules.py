@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.texts import WORD_CHAR, labelled_ids, read, whole_text, words_of
 
-#: Hash buckets of the two multinomials.
-BUCKETS = 16_384
+#: Hash buckets of the two multinomials: enough that broken words of a small
+#: language don't share theirs with common words of the others.
+BUCKETS = 65_536
 #: Trusted documents that the target multinomial is fitted on, at most.
 TRUSTED_ROWS = 20_000
 #: Weight of the corpus as prior of the target, in n-grams.
