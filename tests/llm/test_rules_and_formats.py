@@ -99,6 +99,7 @@ def _luhn(number):
         ("+1 (212) 555-0100", lambda v: re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", v)),
         ("ann.é@mail.example.org", lambda v: v.endswith("@example.com")),
         ("0123456789abcdef0123456789abcdef", lambda v: re.fullmatch("[0-9a-f]{32}", v)),
+        ("0123456789ABCDEF0123456789ABCDEF01234567", lambda v: re.fullmatch("[0-9A-F]{40}", v)),
     ],
 )
 def test_pseudonyms_keep_format_and_links(spark, value, valid):

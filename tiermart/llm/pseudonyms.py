@@ -27,7 +27,7 @@ MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-
 SECRET = (
     r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
     r"|(?<=password=)[^\s\"']{6,128}"
-    r"|(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])"
+    r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,128}(?![A-Za-z0-9])"
 )
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
@@ -138,6 +138,7 @@ def _mail(value: Column, key: str) -> Column:
 
 def _secret(value: Column, key: str) -> Column:
     digest = _digest(value, key, "secret").substr(F.lit(1), F.length(value))
+    digest = F.when(value.rlike("^[0-9A-F]*[A-F][0-9A-F]*$"), F.upper(digest)).otherwise(digest)
     return F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 5, 16)))).otherwise(digest)
 
 
