@@ -171,17 +171,46 @@ def test_misspelled_terms_and_context():
 
 
 def test_likelihood_is_the_sum_over_tokens():
-    network = language_model.Network()
-    tokens = pd.Series([b"\x01\x02\x03", b"", b"\x05"])
-    row, places, counts = language_model.in_one_row(tokens)
-    assert counts.tolist() == [3, 0, 1] and row[places].tolist() == [1, 2, 3, 5]
-    each = network.log_probabilities(row, places)
+    vocabulary = language_model.Vocabulary({"a": 9, "b": 5, "c": 5}, rare=7)
+    network = language_model.Network(vocabulary)
+    texts = pd.Series([np.array(t, "<i4").tobytes() for t in ([1, 66, 3], [], [67])])
+    row, places, counts = language_model.in_one_row(texts)
+    assert counts.tolist() == [3, 0, 1] and row[places].tolist() == [1, 66, 3, 67]
+    size, each = vocabulary.size, network.log_probabilities(row, places)
     for place, got in zip(places, each):
-        total = network.bend.copy()
-        for vectors, offset in zip(network.near, (-2, -1, 1, 2)):
-            total = total + vectors[row[place + offset]]
-        scores = np.tanh(total) @ network.out + network.bias
-        assert np.isclose(got, scores[row[place]] - np.log(np.exp(scores).sum()), atol=1e-4)
+        total = network.values[4 * size].copy()
+        for i, offset in enumerate((-2, -1, 1, 2)):
+            total = total + network.values[i * size + row[place + offset]]
+        hidden = np.append(np.tanh(total[:-1]), 1)
+        begin, want = vocabulary.starts[row[place]], 0
+        for k in range(begin, begin + vocabulary.lengths[row[place]]):
+            score = hidden @ network.values[4 * size + 1 + vocabulary.nodes[k]]
+            want -= np.log(1 + np.exp(-vocabulary.turns[k] * score))
+        assert np.isclose(got, want, atol=1e-4)
+    chances = []
+    for token in range(1, size):
+        row = row.copy()
+        row[places[1]] = token
+        chances.append(np.exp(network.log_probabilities(row, places[1:2])[0]))
+    assert np.isclose(sum(chances), 1, atol=1e-4)
+
+
+def test_every_token_is_a_training_target(spark):
+    text = " ".join(f"w{i}" for i in range(16))
+    docs = _docs(spark, [text] * 400)
+    vocabulary = language_model.common_words(docs)
+    coded = language_model.tokenise(docs, vocabulary)
+    row = language_model.score_documents(coded, vocabulary, language_model.train(coded, vocabulary)).first()
+    assert row.n_tokens == 16 and row.mean_log_likelihood > -1
+
+
+def test_words_with_one_ending_are_told_apart(spark):
+    words = [f"x{i}en" for i in range(400)]
+    docs = _docs(spark, [" ".join(words)] * 6)
+    vocabulary = language_model.common_words(docs)
+    assert sorted(vocabulary.words) == sorted(words)
+    tokens = [r.tokens for r in language_model.tokenise(_docs(spark, words), vocabulary).collect()]
+    assert len({bytes(t) for t in tokens}) == 400
 
 
 def test_fluent_texts_score_higher_than_shuffled(spark):
@@ -191,8 +220,8 @@ def test_fluent_texts_score_higher_than_shuffled(spark):
     shuffled = [" ".join(rng.sample(t.split(), 200)) for t in texts[:5]]
     docs = _docs(spark, texts)
     vocabulary = language_model.common_words(docs)
-    values = language_model.train(language_model.tokenise(docs, vocabulary))
+    values = language_model.train(language_model.tokenise(docs, vocabulary), vocabulary)
     tested = language_model.tokenise(_docs(spark, texts[:5] + shuffled + [None]), vocabulary)
-    rows = language_model.score_documents(tested, values).orderBy("doc_id").collect()
+    rows = language_model.score_documents(tested, vocabulary, values).orderBy("doc_id").collect()
     assert min(r.mean_log_likelihood for r in rows[:5]) > max(r.mean_log_likelihood for r in rows[5:10])
     assert (rows[10].n_tokens, rows[10].log_likelihood, rows[10].mean_log_likelihood) == (0, 0, None)
