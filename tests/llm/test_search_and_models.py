@@ -178,14 +178,14 @@ def test_likelihood_is_the_sum_over_tokens():
     assert counts.tolist() == [3, 0, 1] and row[places].tolist() == [1, 66, 3, 67]
     size, each = vocabulary.size, network.log_probabilities(row, places)
     for place, got in zip(places, each):
-        total = network.values[4 * size].copy()
+        total = network.values[size + 4].copy()
         for i, offset in enumerate((-2, -1, 1, 2)):
-            total = total + network.values[i * size + row[place + offset]]
+            total = total + network.values[row[place + offset]] * network.values[size + i]
         hidden = np.append(np.tanh(total[:-1]), 1)
         begin, want = vocabulary.starts[row[place]], 0
         for k in range(begin, begin + vocabulary.lengths[row[place]]):
-            score = hidden @ network.values[4 * size + 1 + vocabulary.nodes[k]]
-            want -= np.log(1 + np.exp(-vocabulary.turns[k] * score))
+            score = hidden @ network.values[size + 4 + abs(vocabulary.ways[k])]
+            want -= np.log(1 + np.exp(-np.sign(vocabulary.ways[k]) * score))
         assert np.isclose(got, want, atol=1e-4)
     chances = []
     for token in range(1, size):
