@@ -21,6 +21,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,8 @@ STEP = 0.3
 DISCOUNT = 0.5
 #: Fillings worth less than this part of the best are passed over.
 WORTH = 0.95
-#: Strings whose ids a task remembers, and the length up to which it does.
-REMEMBERED, REMEMBERED_BYTES = 500_000, 64
+#: Strings whose ids a process remembers, and texts that are encoded at a time.
+REMEMBERED, TEXTS = 1_000_000, 500
 
 
 def tokenizer_file() -> str:
@@ -55,19 +56,29 @@ def tokenizer_file() -> str:
 
 
 class _Ids(dict):
-    """The ids of a string without white space, as little-endian numbers."""
+    """The ids of strings without white space, as little-endian numbers."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
 
-    def __missing__(self, word: bytes) -> bytes:
-        encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self) > REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+    def learn(self, words: set[bytes]) -> None:
+        """Encodes the unknown ``words`` in one go and tells them apart by place."""
+        new = words - self.keys()
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = words
+        strings = [w.decode("utf-8", "replace") for w in new]
+        encoded = self.tokenizer.encode(" ".join(strings), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        begins = np.cumsum([0, *(len(s) + 1 for s in strings)])
+        cuts = np.searchsorted([begin for begin, _ in encoded.offsets], begins).tolist()
+        self.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, cuts, cuts[1:]))
+
+
+@lru_cache(1)
+def _ids(tokenizer: str) -> _Ids:
+    """Kept for the next task of the same process."""
+    return _Ids(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -84,16 +95,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = _Ids(Tokenizer.from_str(tokenizer)), np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        known, end = _ids(tokenizer), np.array([END_ID], "<u4").tobytes()
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, len(whole), TEXTS)):
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = b"".join([known[w] for w in (text.as_py() or "").encode().split()]) + end
+            texts = [(text or "").encode().split() for text in batch["text"].to_pylist()]
+            known.learn(set().union(*texts))
+            for doc_id, words in zip(batch["doc_id"].to_pylist(), texts):
+                ids = b"".join(map(known.__getitem__, words)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            columns = zip(*rows) if rows else [[] for _ in schema]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"

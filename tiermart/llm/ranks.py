@@ -17,6 +17,8 @@ def numbered(rows: DataFrame, group: str, order: list[str], label: str) -> DataF
     of any size is shared out over many tasks, as ranges also cut through it.
     Equal rows are numbered in any order. ``group`` must not be NULL.
     """
+    # The ranges are chosen from a sample, which would compute unwritten rows twice.
+    rows = stored(rows, f"{label}-rows")
     spread = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
     written = stored(spread, label).withColumns(
         {"__file": F.col("_metadata.file_name"), "__row": F.col("_metadata.row_index")}
