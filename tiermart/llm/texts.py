@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.session import new_work_dir
-
 #: Characters between words: the space and U+0009 to U+000D.
 GAP = r"[\x20\x09-\x0D]+"
 #: A character of a word.
@@ -33,11 +31,3 @@ def labelled_ids(labels: DataFrame, label: str, value: int, rows: int) -> DataFr
     the hash of the id: small enough to broadcast whatever the table's size."""
     ids = labels.where(F.col(label) == value).where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
     return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a fresh folder that all executors share, and read
-    from there: later steps don't compute it again, even after a lost executor."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
