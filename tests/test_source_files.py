@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.columns import format_currency_compact
 from tiermart.sources.lake import Lakehouse, clustered_write
-from tiermart.sources.tables import SchemaMismatch, check_schema, read_table
+from tiermart.sources.tables import SchemaMismatch, read_table
 from tiermart.streaming import medallion
+from tiermart.streaming.bronze import await_flows, read_bronze, start_bronze
 
 
 @pytest.fixture()
@@ -30,13 +31,22 @@ def test_files_with_an_old_modification_time_are_read(spark, regions, scratch):
 
 @pytest.mark.parametrize("change", [lambda d: d.drop("r_comment"), lambda d: d.withColumn("more", F.lit(1)),
                                     lambda d: d.withColumn("r_regionkey", F.col("r_regionkey").cast("string"))])
-def test_every_file_must_have_the_declared_schema(spark, regions, scratch, change):
-    check_schema(spark, scratch, "region_ref")
+def test_a_file_with_another_schema_stops_a_running_stream(spark, regions, scratch, change):
     change(spark.read.parquet(regions).limit(1)).write.parquet(os.path.join(scratch, "other"))
     part = next(f for f in os.listdir(os.path.join(scratch, "other")) if f.endswith(".parquet"))
+    lake = Lakehouse(spark, os.path.join(scratch, "lake"))
+    queries, flows = start_bronze(spark, scratch, lake, ["region_ref"], trigger="1 second")
+    queries["region_ref"].processAllAvailable()
+    before = sorted(read_bronze(lake, "region_ref").collect())
+    assert len(before) == 5
     os.link(os.path.join(scratch, "other", part), os.path.join(regions, "zz.parquet"))
+    with pytest.raises(SchemaMismatch, match="table region_ref: .*zz.parquet"):
+        await_flows(queries, flows)
+    assert sorted(read_bronze(lake, "region_ref").collect()) == before
+    # nor does a new run accept it
     with pytest.raises(SchemaMismatch, match="region_ref"):
-        check_schema(spark, scratch, "region_ref")
+        await_flows(*start_bronze(spark, scratch, lake, ["region_ref"]))
+    assert sorted(read_bronze(lake, "region_ref").collect()) == before
 
 
 def test_rows_of_one_cluster_value_are_written_by_many_tasks(spark, scratch):

@@ -11,7 +11,7 @@ from tiermart.operators.latest import latest_per_key
 from tiermart.operators.quality import RuleViolation, expect_or_drop
 from tiermart.plans.order_system import SPECS
 from tiermart.sources.lake import Lakehouse
-from tiermart.sources.tables import MEDALLION_SOURCES, SchemaMismatch, check_schema, read_table
+from tiermart.sources.tables import MEDALLION_SOURCES, read_table
 from tiermart.streaming import medallion
 from tiermart.streaming.silver import read_rule_metrics
 
@@ -146,16 +146,6 @@ def test_fail_rule_aborts_the_batch_and_keeps_the_target(spark, sf001, scratch):
     assert rows(lake.snapshot("silver", "part").read()) == before
 
 
-def test_schema_mismatch_names_the_table(spark, scratch):
-    import pyarrow as pa
-
-    folder = os.path.join(scratch, "nation_ref.parquet")
-    os.makedirs(folder)
-    pq.write_table(pa.table({"n_nationkey": ["x"], "n_name": ["A"]}), os.path.join(folder, "p.parquet"))
-    with pytest.raises(SchemaMismatch, match="nation_ref"):
-        check_schema(spark, scratch, "nation_ref")
-
-
 def test_refresh_in_two_halves_equals_one_run(spark, sf001, scratch):
     src = os.path.join(scratch, "src")
     halves = {name: split_feed(sf001, src, name, 2) for name in ALL}

@@ -9,7 +9,8 @@ way, and new files dropped into a table's folder are picked up by streams.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -117,17 +118,23 @@ def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
     return shape(actual) == shape(declared)
 
 
-def check_schema(spark: SparkSession, source_dir: str, name: str) -> None:
-    """Raise SchemaMismatch, naming the table and file, if any of its files
-    disagrees with the declared schema. Reads parquet footers only."""
-    declared = schema_of(name)
-    for file in read_table(spark, source_dir, name).inputFiles():
-        actual = spark.read.parquet(unquote(file)).schema
-        if not _same_fields(actual, declared):
-            raise SchemaMismatch(
-                f"table {name}: {file} has schema {actual.simpleString()}, "
-                f"declared {declared.simpleString()}"
-            )
+#: Schemas that are read from file footers at a time.
+FOOTERS = 16
+
+
+def check_files(spark: SparkSession, table: str, declared: T.StructType, files: Iterable[str]) -> None:
+    """Raise SchemaMismatch, naming the table and file, if one of ``files`` has not
+    exactly the ``declared`` columns. Reads parquet footers only."""
+
+    def footer(file: str) -> tuple[str, T.StructType]:
+        return file, spark.read.parquet(file).schema
+
+    with ThreadPoolExecutor(FOOTERS) as pool:
+        for file, actual in pool.map(footer, files):
+            if not _same_fields(actual, declared):
+                raise SchemaMismatch(
+                    f"table {table}: {file} has schema {actual.simpleString()}, declared {declared.simpleString()}"
+                )
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tiermart.plans.order_system import TableSpec
 from tiermart.session import new_work_dir
 from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import schema_of, stream_table
-from tiermart.streaming.silver import SilverFlow, await_flows
+from tiermart.streaming.bronze import await_flows
+from tiermart.streaming.silver import SilverFlow
 
 VERSIONS = TableSpec("customer_feed", "customer_versions", ("c_custkey", "change_seq"), FEED_ORDER, ("c_custkey",), ())
 #: Change numbers that one window covers at most, so that a customer with very

@@ -43,8 +43,8 @@ from tiermart.session import new_work_dir
 from tiermart.sources import fs
 from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import ANY_AGE, MEDALLION_SOURCES, SourceTables, schema_of, stream_table
-from tiermart.streaming.bronze import AVAILABLE_NOW, await_all, publish_bronze, start_bronze
-from tiermart.streaming.silver import SilverFlow, await_flows, read_rule_metrics
+from tiermart.streaming.bronze import AVAILABLE_NOW, BronzeFlow, await_flows, bronze_files, publish_bronze, read_bronze, start_bronze
+from tiermart.streaming.silver import SilverFlow, read_rule_metrics
 from tiermart.streaming.updates import record_rule_counts
 
 #: The unique key of each gold table.
@@ -81,7 +81,7 @@ def silver_streams_from_bronze(spark: SparkSession, lake: Lakehouse, sources: Se
         reader = spark.readStream.schema(schema_of(s)).option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        out[s] = reader.parquet(lake.table_path("bronze", s))
+        out[s] = reader.parquet(bronze_files(lake, s))
     return out
 
 
@@ -133,16 +133,17 @@ class RunningPipeline:
     lake: Lakehouse
     bronze: dict[str, StreamingQuery]
     silver: dict[str, StreamingQuery]
-    flows: dict[str, SilverFlow]
+    flows: list[BronzeFlow | SilverFlow]
     buckets: int | None = None
 
     def refresh_gold(self) -> dict[str, DataFrame]:
         """Publish bronze and rebuild gold. If a stream has failed, all are
-        stopped and its error is raised; a broken rule raises RuleViolation."""
-        for name, query in [*self.silver.items(), *self.bronze.items()]:
+        stopped and its error is raised: RuleViolation for a broken rule,
+        SchemaMismatch for a file with another schema than declared."""
+        for query in [*self.silver.values(), *self.bronze.values()]:
             if query.exception() is not None:
                 self.stop()
-                raise self.flows[name].failure or query.exception()
+                raise next((f.failure for f in self.flows if f.failure), query.exception())
         publish_bronze(self.lake)
         return refresh_gold(self.spark, self.lake, self.buckets)
 
@@ -169,12 +170,12 @@ def refresh(
     ``update_id``, the rules are counted over the rows that this update brings,
     also if it then fails (see ``rule_counts_by_update``).
     """
-    bronze = start_bronze(spark, source_dir, lake, MEDALLION_SOURCES, trigger, max_files_per_trigger)
+    bronze, copies = start_bronze(spark, source_dir, lake, MEDALLION_SOURCES, trigger, max_files_per_trigger)
     if trigger != AVAILABLE_NOW:
         streams = silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES, max_files_per_trigger)
         queries, flows = start_silver(lake, streams, trigger, buckets)
-        return RunningPipeline(spark, lake, bronze, queries, flows, buckets)
-    await_all(bronze)
+        return RunningPipeline(spark, lake, bronze, queries, [*copies.values(), *flows.values()], buckets)
+    await_flows(bronze, copies)
     publish_bronze(lake)
     if update_id is not None:
         record_rule_counts(lake, silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES), update_id)
@@ -184,7 +185,7 @@ def refresh(
     for flow in flows.values():
         flow.publish()
     gold = refresh_gold(spark, lake, buckets)
-    counts = [_count(spark.read.parquet(lake.table_path("bronze", s)), layer="bronze", table_name=s)
+    counts = [_count(read_bronze(lake, s), layer="bronze", table_name=s)
               for s in MEDALLION_SOURCES]
     silver = current_silver(spark, lake, buckets)
     counts += [_count(silver[SPECS[s].silver], layer="silver", table_name=s) for s in MEDALLION_SOURCES]
@@ -285,13 +286,13 @@ def missing_references(models: dict[str, DataFrame]) -> DataFrame:
 def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream every source into bronze and compare row counts with the sources."""
     lake = Lakehouse(spark, new_work_dir(spark, "lakehouse"))
-    await_all(start_bronze(spark, source_dir, lake))
+    await_flows(*start_bronze(spark, source_dir, lake))
     publish_bronze(lake)
     tables = SourceTables(spark, source_dir)
     counts = []
     for s in MEDALLION_SOURCES:
         counts.append(_count(tables.read(s), table_name=s, layer="source"))
-        counts.append(_count(spark.read.parquet(lake.table_path("bronze", s)), table_name=s, layer="bronze"))
+        counts.append(_count(read_bronze(lake, s), table_name=s, layer="bronze"))
     return _union(counts).groupBy("table_name").agg(
         F.sum(F.when(F.col("layer") == "source", F.col("row_count"))).alias("source_rows"),
         F.sum(F.when(F.col("layer") == "bronze", F.col("row_count"))).alias("bronze_rows"),

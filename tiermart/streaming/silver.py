@@ -105,21 +105,6 @@ class SilverFlow:
         return self.snapshot.read_or_empty(schema)
 
 
-def await_flows(queries: dict[str, StreamingQuery], flows: dict[str, SilverFlow]) -> None:
-    """Wait for every flow; a fail rule surfaces as its RuleViolation."""
-    error: Exception | None = None
-    for name, q in queries.items():
-        try:
-            q.awaitTermination()
-        except Exception as exc:
-            error = error or flows[name].failure or exc
-    if error is not None:
-        for q in queries.values():
-            if q.isActive:
-                q.stop()
-        raise error
-
-
 def read_rule_metrics(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """All per-batch rule counts written so far:
     ``batch_id, dataset, rule, action, passed, failed``."""
