@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tiermart.operators.latest import FEED_ORDER, latest_per_key
 from tiermart.operators.quality import DROP, FAIL, WARN, Rule
-from tiermart.sources.tables import SourceTables
+from tiermart.sources.tables import SourceTables, schema_of
 
 # The sixteen data-quality rules of the order system, by source table.
 RULES: dict[str, tuple[Rule, ...]] = {
@@ -67,6 +68,10 @@ class TableSpec:
     order_by: tuple[str, ...]  # version order before the whole-row tie-break
     cluster_by: tuple[str, ...]
     rules: tuple[Rule, ...]
+    columns: str = ""  # names and types; those of a known source by default
+
+    def schema(self) -> T.StructType:
+        return T.StructType.fromDDL(self.columns) if self.columns else schema_of(self.source)
 
 
 SPECS: dict[str, TableSpec] = {

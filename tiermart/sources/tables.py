@@ -148,10 +148,11 @@ def stream_table(
     source_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Append stream over a source table with its declared schema."""
     path, options = _location(spark, source_dir, name)
-    reader = spark.readStream.schema(schema_of(name)).options(**options).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(schema or schema_of(name)).options(**options).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

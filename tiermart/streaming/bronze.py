@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiermart.sources import fs
 from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import (
+    ANY_AGE,
     MEDALLION_SOURCES,
     SchemaMismatch,
     check_files,
@@ -108,6 +109,15 @@ def read_bronze(lake: Lakehouse, name: str, schema: T.StructType | None = None)
     return lake.spark.read.schema(schema).parquet(bronze_files(lake, name))
 
 
+def stream_bronze(lake: Lakehouse, name: str, schema: T.StructType | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append stream over a bronze table."""
+    reader = lake.spark.readStream.schema(schema or schema_of(name)).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(bronze_files(lake, name))
+
+
 def await_flows(queries: dict[str, StreamingQuery], flows: dict) -> None:
     """Wait for every flow. A failure surfaces as the error that the flow keeps: a
     broken rule or a wrong schema."""

@@ -42,8 +42,8 @@ from tiermart.plans.star_schema import (
 from tiermart.session import new_work_dir
 from tiermart.sources import fs
 from tiermart.sources.lake import Lakehouse
-from tiermart.sources.tables import ANY_AGE, MEDALLION_SOURCES, SourceTables, schema_of, stream_table
-from tiermart.streaming.bronze import AVAILABLE_NOW, BronzeFlow, await_flows, bronze_files, publish_bronze, read_bronze, start_bronze
+from tiermart.sources.tables import MEDALLION_SOURCES, SourceTables, schema_of, stream_table
+from tiermart.streaming.bronze import AVAILABLE_NOW, BronzeFlow, await_flows, publish_bronze, read_bronze, start_bronze, stream_bronze
 from tiermart.streaming.silver import SilverFlow, read_rule_metrics
 from tiermart.streaming.updates import record_rule_counts
 
@@ -73,16 +73,10 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def silver_streams_from_bronze(spark: SparkSession, lake: Lakehouse, sources: Sequence[str],
+def silver_streams_from_bronze(lake: Lakehouse, sources: Sequence[str],
                                max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Append streams over the bronze tables, one per source."""
-    out = {}
-    for s in sources:
-        reader = spark.readStream.schema(schema_of(s)).option("maxFileAge", ANY_AGE)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        out[s] = reader.parquet(bronze_files(lake, s))
-    return out
+    return {s: stream_bronze(lake, s, max_files_per_trigger=max_files_per_trigger) for s in sources}
 
 
 def start_silver(lake: Lakehouse, streams: dict[str, DataFrame], trigger: str = AVAILABLE_NOW,
@@ -172,14 +166,14 @@ def refresh(
     """
     bronze, copies = start_bronze(spark, source_dir, lake, MEDALLION_SOURCES, trigger, max_files_per_trigger)
     if trigger != AVAILABLE_NOW:
-        streams = silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES, max_files_per_trigger)
+        streams = silver_streams_from_bronze(lake, MEDALLION_SOURCES, max_files_per_trigger)
         queries, flows = start_silver(lake, streams, trigger, buckets)
         return RunningPipeline(spark, lake, bronze, queries, [*copies.values(), *flows.values()], buckets)
     await_flows(bronze, copies)
     publish_bronze(lake)
     if update_id is not None:
-        record_rule_counts(lake, silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES), update_id)
-    streams = silver_streams_from_bronze(spark, lake, MEDALLION_SOURCES, max_files_per_trigger)
+        record_rule_counts(lake, silver_streams_from_bronze(lake, MEDALLION_SOURCES), update_id)
+    streams = silver_streams_from_bronze(lake, MEDALLION_SOURCES, max_files_per_trigger)
     queries, flows = start_silver(lake, streams, AVAILABLE_NOW, buckets)
     await_flows(queries, flows)
     for flow in flows.values():
