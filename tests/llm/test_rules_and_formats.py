@@ -1,9 +1,11 @@
 import datetime
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tiermart.llm import chat_format, pseudonyms, quality_rules, shards
@@ -100,6 +102,19 @@ def _luhn(number):
         ("ann.é@mail.example.org", lambda v: v.endswith("@example.com")),
         ("0123456789abcdef0123456789abcdef", lambda v: re.fullmatch("[0-9a-f]{32}", v)),
         ("0123456789ABCDEF0123456789ABCDEF01234567", lambda v: re.fullmatch("[0-9A-F]{40}", v)),
+        ("0123456789abcdef" * 20, lambda v: re.fullmatch("[0-9a-f]{320}", v)),
+        ("password=" + "x!" * 100, lambda v: re.fullmatch("password=[0-9a-f]{200}", v)),
+        ("Password: 'ab1'", lambda v: re.fullmatch("Password: '[0-9a-f]{3}'", v)),
+        ("(212) 555-0100", lambda v: re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", v)),
+        ("212-555-0100", lambda v: re.fullmatch(r"\d{3}-\d{3}-\d{4}", v)),
+        ("+49 30 1234567", lambda v: re.fullmatch(r"\+49 \d{2} \d{7}", v)),
+        ("030 1234567", lambda v: re.fullmatch(r"0\d{2} \d{7}", v)),
+        ("+33 1 23 45 67 89", lambda v: re.fullmatch(r"\+33 \d( \d{2}){4}", v)),
+        ("+351 912 345 678", lambda v: re.fullmatch(r"\+351( \d{3}){3}", v)),
+        ("12.03.1984", lambda v: datetime.datetime.strptime(v, "%d.%m.%Y") and len(v) == 10),
+        ("3.12.1984", lambda v: datetime.datetime.strptime(v, "%d.%m.%Y")),
+        ("03/12/1984", lambda v: datetime.datetime.strptime(v, "%m/%d/%Y")),
+        ("25/12/1984", lambda v: datetime.datetime.strptime(v, "%d/%m/%Y") and int(v[:2]) > 12),
     ],
 )
 def test_pseudonyms_keep_format_and_links(spark, value, valid):
@@ -112,6 +127,65 @@ def test_pseudonyms_keep_format_and_links(spark, value, valid):
     assert rows[4].n_replaced == 0 and rows[4].text.startswith("4111111111111112")
 
 
+def _number(kind, turn, half, size):
+    digest = hashlib.sha256(f"key|{kind}|{turn}|{half}|{size}".encode()).hexdigest()
+    return int(digest[:15], 16) % size
+
+
+def _permuted(left, right, lefts, rights, kind):
+    for turn in range(1, 9):
+        if turn % 2:
+            left = (left + _number(kind, turn, right, lefts)) % lefts
+        else:
+            right = (right + _number(kind, turn, left, rights)) % rights
+    return left, right
+
+
+def _digits(text, kind):
+    half = len(text) // 2
+    a, b = _permuted(int(text[:half]), int(text[half:]), 10**half, 10 ** (len(text) - half), kind)
+    return f"{a:0{half}}{b:0{len(text) - half}}"
+
+
+def _plain_pseudonym(match):
+    value = match[0]
+    if "@" in value:
+        return f"user.{hashlib.sha512(f'key|mail|{value.lower()}'.encode()).hexdigest()[:16]}@example.com"
+    if value.count(".") == 3:
+        a, b, c, d = map(int, value.split("."))
+        if max(a, b, c, d) > 255:
+            return value
+        left, right = _permuted(256 * a + b, 256 * c + d, 65536, 65536, "address")
+        return f"{left >> 8}.{left & 255}.{right >> 8}.{right & 255}"
+    if re.fullmatch(r"\d{4}-\d\d-\d\d", value):
+        day = (datetime.date.fromisoformat(value) - datetime.date(1900, 1, 1)).days
+        a, b = _permuted(day // 229, day % 229, 319, 229, "date")
+        return str(datetime.date(1900, 1, 1) + datetime.timedelta(229 * a + b))
+    if value.startswith("+1"):
+        new = iter("1" + _digits(re.sub(r"\D", "", value)[1:], "phone"))
+        return re.sub(r"\d", lambda _: next(new), value)
+    new = value[0] + _digits(value[1:-1], "card")
+    return new + next(d for d in "0123456789" if _luhn(new + d)) if _luhn(value) else value
+
+
+# Names, numbers and addresses are made up for the test.
+def test_whole_texts_match_a_plain_version(spark):
+    values = ["a.b@mail.example.org", "10.0.0.1", "300.1.1.1", "2001-02-03", "+1 212 555 0100", "4111111111111111", "4111111111111112", "é word", "12", "\n"]
+    texts = [" ".join(random.Random(i).choices(values, k=30)) for i in range(20)] + ["a 10.0.0.1 " * 20_000]
+    for row in pseudonyms.pseudonymise(_docs(spark, texts), "key").collect():
+        assert row.text == regex.sub(pseudonyms.PERSONAL, _plain_pseudonym, texts[row.doc_id])
+    assert pseudonyms.pseudonymise(_docs(spark, texts).limit(0), "key").count() == 0
+
+
+def test_key_comes_from_the_session(spark):
+    assert pseudonyms.secret_key(spark) != pseudonyms.secret_key(spark)
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up for the test")
+    try:
+        assert pseudonyms.secret_key(spark) == "made up for the test"
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_permutation_has_no_collisions(spark):
     pairs = spark.range(15 * 7).select(F.floor(F.col("id") / 7).alias("a"), (F.col("id") % 7).alias("b"))
     new = pairs.select(pseudonyms.feistel(F.col("a"), F.col("b"), F.lit(15), F.lit(7), "key", "test").alias("p")).select("p.*")

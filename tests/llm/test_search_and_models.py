@@ -89,12 +89,54 @@ def test_leaked_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards box with jolly zebras"
     edited = item.replace("quick", "qick").replace("lazy", "lazzy").upper()
     docs = _docs(spark, [f"before {item} after", f"x, {edited}! y", "the quick brown fox sleeps", None, "", item[:40]])
-    items = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id bigint, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, "short"), (10, " ?! ")], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): r.distance for r in contamination.find_items(docs, items).collect()}
     assert found == {(0, 7): 0, (1, 7): 2}
     kept = contamination.without_items(docs, items)
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5] and kept.columns == docs.columns
     assert contamination.find_items(docs, items.limit(0)).count() == 0
+    assert contamination.without_items(docs.limit(0), items).count() == contamination.find_items(docs.limit(0), items).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    docs = _docs(spark, ["So, what is the CAPITAL?", "what is the capitalist", "what is a capital", "Yes!", "yes and no", "capital"])
+    items = spark.createDataFrame([(1, "What is the capital?"), (2, "yes"), (3, "and no")], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.distance, r.passage) for r in contamination.find_items(docs, items).collect()}
+    assert found == {(0, 1, 0, "what is the capital"), (3, 2, 0, "yes")}
+    assert sorted(r.doc_id for r in contamination.without_items(docs, items).collect()) == [1, 2, 4, 5]
+
+
+def _least_distance(item, text):
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[j - 1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_search_matches_comparing_everything(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 300)
+    rng = random.Random(8)
+    words = ["red", "fish", "swims", "down", "cold", "river", "a"]
+    items = [" ".join(rng.choices(words, k=rng.randint(8, 14))) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        text = list(" ".join(rng.choices(words, k=5)) + " " + rng.choice(items) + " " + " ".join(rng.choices(words, k=5)))
+        for _ in range(rng.randint(0, 7)):
+            text[rng.randrange(len(text))] = rng.choice("abcdefgh")
+        texts.append("".join(text))
+    docs, table = _docs(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    want = {}
+    for i, text in enumerate(texts):
+        for n, item in enumerate(items):
+            if (distance := _least_distance(item, contamination.plain(text))) <= int(len(item) * contamination.EDIT_RATE):
+                want[i, n] = distance
+    assert {(r.doc_id, r.item_id): r.distance for r in contamination.find_items(docs, table).collect()} == want
+    leaked = {i for i, _ in want}
+    assert {r.doc_id for r in contamination.without_items(docs, table).collect()} == set(range(60)) - leaked
+    assert 0 < len(leaked) < 60
 
 
 # ---- token pieces

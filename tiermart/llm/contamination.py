@@ -14,9 +14,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from tiermart.llm.texts import read
 
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.08
-#: Shorter items are too common to count as leaked.
+#: Shorter items count only word for word, from word to word.
 MIN_CHARS = 24
+#: Items of fewer words are common speech; they count only as a whole text.
+MIN_WORDS = 3
 #: Characters of items that one pass searches for.
 BLOCK_CHARS = 5_000_000
 
@@ -33,7 +37,19 @@ _WORD = re.compile(r"\w+")
 
 
 def plain(text: str | None) -> str:
-    return " ".join(_WORD.findall((text or "").lower()))
+    """The words of a text. Spaces and line ends mark the ends of words and text."""
+    return f"\n {' '.join(_WORD.findall((text or '').lower()))} \n"
+
+
+def plain_item(text: str) -> str:
+    """The part of a ``plain`` text that an item must be found as."""
+    words = _WORD.findall(text.lower())
+    item = " ".join(words)
+    if len(item) >= MIN_CHARS:
+        return item
+    if not words:
+        return ""
+    return f" {item} " if len(words) >= MIN_WORDS else f"\n {item} \n"
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -66,10 +82,10 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """Finds items in texts. Both are given as ``plain`` text."""
+    """Finds items, as ``plain_item`` writes them, in ``plain`` texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        self.items = [(i, text, int(len(text) * edit_rate)) for i, text in items]
+        self.items = [(i, text, int(len(text) * edit_rate) if text[0] not in " \n" else 0) for i, text in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
             for at, piece in pieces(text, budget):
@@ -79,11 +95,11 @@ class ItemFinder:
             self.automaton.add_word(piece, (len(piece), where))
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """(item id, distance, end in ``text``) of the best match of each item
-        that occurs within its budget."""
+    def find(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """(item id, distance, passage) of the best match of each item that occurs
+        within its budget."""
         starts: dict[int, set[int]] = defaultdict(set)
-        for end, (length, where) in self.automaton.iter(text):
+        for end, (length, where) in self.automaton.iter(text) if self.items else ():
             for n, at in where:
                 starts[n].add(end + 1 - length - at)
         for n, begun in starts.items():
@@ -99,7 +115,8 @@ class ItemFinder:
                 if start is not None:
                     window = (window[0] if window else max(0, start - budget)), start + len(item) + budget
             if best:
-                yield item_id, *best
+                distance, end = best
+                yield item_id, distance, text[max(0, end - len(item)) : end].strip()
 
 
 def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
@@ -108,24 +125,17 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE)
 
     ``items`` has ``item_id`` and ``text``. It is read in blocks of about
     ``BLOCK_CHARS`` characters and each block is searched for in one pass over
-    ``docs``, so its size is free. Items shorter than ``MIN_CHARS`` and NULL
-    texts match nothing. Repeated documents are reported once each; of repeated
-    item ids every text counts.
+    ``docs``, so its size is free. Items shorter than ``MIN_CHARS`` must stand there
+    word for word, those of one or two words as the whole text. Texts without words
+    match nothing. Repeated documents are reported once each; of repeated item ids
+    every text counts.
     """
-    items = items.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // BLOCK_CHARS + 1
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             finder = ItemFinder(block, edit_rate)
-            lengths = {i: len(text) for i, text in block}
             for batch in batches:
-                rows = []
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    words = plain(text)
-                    for item_id, distance, end in finder.find(words):
-                        rows.append((doc_id, item_id, distance, words[max(0, end - lengths[item_id]) : end]))
+                rows = [(doc_id, *hit) for doc_id, text in zip(batch["doc_id"], batch["text"]) for hit in finder.find(plain(text))]
                 out = pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "passage"])
                 yield out.astype({"doc_id": "Int64"})
 
@@ -133,20 +143,33 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE)
             found, "doc_id bigint, item_id bigint, distance int, passage string"
         )
 
-    result = None
+    return reduce(DataFrame.unionAll, map(search, _blocks(items)))
+
+
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The distinct items in blocks of about ``BLOCK_CHARS`` characters; at least one
+    block, which may be empty."""
+    items = items.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // BLOCK_CHARS + 1
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        block = [(r["item_id"], text) for r in rows if len(text := plain(r["text"])) >= MIN_CHARS]
-        if block or (result is None and b == blocks - 1):
-            part = search(block) if block else docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, distance int, passage string")
-            result = part if result is None else result.unionAll(part)
-    return result
+        yield [(r["item_id"], text) for r in rows if (text := plain_item(r["text"]))]
 
 
 def without_items(docs: DataFrame, items: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """The rows of ``docs`` that contain no item. Rows without id stay."""
-    leaked = find_items(docs, items, edit_rate).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that contain no item, in one pass for each block of items.
+    Repeated rows and rows without id are judged by their texts too."""
+    text_at = docs.columns.index("text")
+    for block in _blocks(items):
+
+        def clean(batches: Iterator[pa.RecordBatch], block: list[tuple[int, str]] = block) -> Iterator[pa.RecordBatch]:
+            finder = ItemFinder(block, edit_rate)
+            for batch in batches:
+                yield batch.filter(pa.array([next(finder.find(plain(t.as_py())), None) is None for t in batch.column(text_at)], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

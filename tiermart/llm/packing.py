@@ -19,7 +19,7 @@ from __future__ import annotations
 import bisect
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tiermart.llm.ranks import numbered
+from tiermart.operators.ranks import numbered
 from tiermart.llm.texts import read
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -48,6 +49,8 @@ DISCOUNT = 0.5
 WORTH = 0.95
 #: Strings whose ids a process remembers, and texts that are encoded at a time.
 REMEMBERED, TEXTS = 1_000_000, 500
+#: Marks that often follow a word.
+MARKS = b".,;:!?"
 
 
 def tokenizer_file() -> str:
@@ -55,24 +58,41 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _encoded(tokenizer: Tokenizer, words: Collection[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids; all are encoded in one go and told apart by place."""
+    strings = [w.decode("utf-8", "replace") for w in words]
+    encoded = tokenizer.encode(" ".join(strings), add_special_tokens=False)
+    ids = np.array(encoded.ids, "<u4").tobytes()
+    begins = np.cumsum([0, *(len(s) + 1 for s in strings)])
+    cuts = (4 * np.searchsorted([begin for begin, _ in encoded.offsets], begins)).tolist()
+    return ((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
+
 class _Ids(dict):
-    """The ids of strings without white space, as little-endian numbers."""
+    """The ids of strings without white space, as little-endian numbers.
+
+    Most strings are a word of plain letters with a mark behind it. The tokenizer
+    splits them there and ignores case, so the letters are remembered alone too and
+    take the short way through it.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.by_letters = Tokenizer(self.tokenizer.model)
+        self.by_letters.pre_tokenizer = WhitespaceSplit()
+        self.letters: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        """Encodes the unknown ``words`` in one go and tells them apart by place."""
         new = words - self.keys()
         if len(self) + len(new) > REMEMBERED:
             self.clear()
+            self.letters.clear()
             new = words
-        strings = [w.decode("utf-8", "replace") for w in new]
-        encoded = self.tokenizer.encode(" ".join(strings), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4")
-        begins = np.cumsum([0, *(len(s) + 1 for s in strings)])
-        cuts = np.searchsorted([begin for begin, _ in encoded.offsets], begins).tolist()
-        self.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, cuts, cuts[1:]))
+        parts = [(w, core.lower(), w[len(core) :]) for w in new if (core := w.rstrip(MARKS)).isalpha()]
+        self.letters.update(_encoded(self.by_letters, {core for _, core, _ in parts} - self.letters.keys()))
+        marks = dict(_encoded(self.tokenizer, {mark for *_, mark in parts}))
+        self.update([(w, self.letters[core] + marks[mark]) for w, core, mark in parts])
+        self.update(_encoded(self.tokenizer, new - self.keys()))
 
 
 @lru_cache(1)

@@ -12,26 +12,41 @@ Everything is a Spark expression on the row that holds the text.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.llm.texts import read, whole_text
 
 ROUNDS = 8
+KEY_SETTING = "spark.tiermart.pseudonymKey"
 #: Dates from FIRST_DAY on are permuted among DAYS = DAY_ROWS * DAY_COLUMNS
 #: days: the years 1900 to 2099.
 FIRST_DAY = "1900-01-01"
 DAY_ROWS, DAY_COLUMNS = 319, 229
+#: Times that a day is permuted again at most; chance needs fewer.
+WALK = 60
 
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: What stands before a password; it stays readable.
+NAMED = r"(?i:password|passwd|pwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 SECRET = (
     r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
-    r"|(?<=password=)[^\s\"']{6,128}"
-    r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,128}(?![A-Za-z0-9])"
+    rf"|{NAMED}[^\s\"']*[^\s\"',;.)]"
+    r"|(?<![A-Za-z0-9])[0-9A-Fa-f]{32,}+(?![A-Za-z0-9])"
 )
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-PHONE = r"(?<!\d)\+\d{1,2} ?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+#: 1984-03-12, 12.3.1984, 03/12/1984 (month first) and 25/12/1984.
+DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./])(?:\d{1,2}\.\d{1,2}\.|\d{1,2}/\d{1,2}/)\d{4}(?![\d/])"
+#: With a country code in groups of digits that are common there, then as written
+#: inside the United States, France and Germany.
+PHONE = (
+    r"(?<!\d)\+(?:\d{1,2} ?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\d{1,3} \d{3} \d{3} \d{3}|\d{2} \d(?: \d{2}){4}"
+    r"|\d{1,3} \d{2,4} \d{3,4} \d{3,4}|\d{1,3}[ -]\(?\d{2,5}\)?[ /-]\d{4,9})(?!\d)"
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\d-])"
+    r"|(?<![\d.,])0(?:\d(?:[ .]\d{2}){4}|\d{2,4}[ /-]\d{5,8})(?!\d)"
+)
 CARD = r"(?<!\d)(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 #: The first alternative that fits at a place wins.
 PERSONAL = "|".join((MAIL, SECRET, ADDRESS, DATE, PHONE, CARD))
@@ -104,10 +119,15 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keeps the country code; permutes the ten digits of the national number."""
+    """Keeps the country code, or the zero before an area code; permutes the other
+    digits."""
     digits = F.regexp_replace(value, r"\D", "")
-    country = digits.substr(F.lit(1), F.length(digits) - 10)
-    return _in_place_of_digits(value, F.concat(country, _permuted_digits(F.substring(digits, -10, 10), key, "phone")))
+    apart = F.length(F.regexp_extract(value, r"^\+(\d{1,3})[ (.-]", 1))
+    kept = (
+        F.when(apart > 0, apart).when(value.startswith("+"), F.length(digits) - 10).when(value.startswith("0"), 1).otherwise(0)
+    )
+    new = _permuted_digits(digits.substr(kept + 1, F.length(digits)), key, "phone")
+    return _in_place_of_digits(value, F.concat(digits.substr(F.lit(1), kept), new))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -120,16 +140,48 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Permutes the calendar days of two centuries; other strings stay."""
+    """Permutes the calendar days of two centuries, written like ``value``; other
+    strings stay."""
     first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    pair = feistel(F.floor(day / DAY_COLUMNS), day % DAY_COLUMNS, F.lit(DAY_ROWS), F.lit(DAY_COLUMNS), key, "date")
-    new = F.transform(F.array(pair), lambda p: F.date_add(first, (p["left"] * DAY_COLUMNS + p["right"]).cast("int")).cast("string"))[0]
-    return F.when(day.between(0, DAY_ROWS * DAY_COLUMNS - 1), new).otherwise(value)
 
+    def other_day(day: Column) -> Column:
+        pair = feistel(F.floor(day / DAY_COLUMNS), day % DAY_COLUMNS, F.lit(DAY_ROWS), F.lit(DAY_COLUMNS), key, "date")
+        return F.transform(F.array(pair), lambda p: (p["left"] * DAY_COLUMNS + p["right"]).cast("int"))[0]
+
+    def late_in_month(day: Column) -> Column:
+        return F.dayofmonth(F.date_add(first, day)) > 12
+
+    def days(pattern: str) -> Column:
+        day = F.datediff(F.try_to_date(value, pattern), first)
+        return F.when(day.between(0, DAY_ROWS * DAY_COLUMNS - 1), day)
+
+    # A day above 12 before the month must stay above 12, or the new date would be
+    # read as month first: the permutation is repeated until it is.
+    walked = F.aggregate(
+        F.sequence(F.lit(1), F.lit(WALK)),
+        F.lit(None).cast("int"),
+        lambda day, _: F.when(late_in_month(day), day).otherwise(other_day(F.coalesce(day, days("d/M/yyyy")))),
+    )
+    iso, dotted, month_first = (days(p) for p in ("yyyy-MM-dd", "d.M.yyyy", "M/d/yyyy"))
+    day = F.coalesce(iso, dotted, month_first)
+    new = F.date_add(first, F.when(day.isNotNull(), other_day(day)).when(days("d/M/yyyy").isNotNull(), walked))
 
-def _digest(value: Column, key: str, kind: str) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), value), 512)
+    def written(date: Column) -> Column:
+        short = F.when(value.contains("."), "d.M.yyyy").when(month_first.isNotNull(), "M/d/yyyy").otherwise("d/M/yyyy")
+        pattern = F.when(F.length(value) == 10, F.replace(F.replace(short, F.lit("d"), F.lit("dd")), F.lit("M"), F.lit("MM"))).otherwise(short)
+        return F.when(value.contains("-"), date.cast("string")).otherwise(F.call_function("date_format", date, pattern))
+
+    return F.coalesce(F.transform(F.array(new), written)[0], value)
+
+
+def _digest(value: Column, key: str, kind: str, length: Column | int = 128) -> Column:
+    """``length`` hexadecimal digits, however many."""
+    length = F.lit(length) if isinstance(length, int) else length
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(length / 128)),
+        lambda i: F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), F.when(i > 0, i), value), 512),
+    )
+    return F.array_join(blocks, "").substr(F.lit(1), length)
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -137,9 +189,12 @@ def _mail(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    digest = _digest(value, key, "secret").substr(F.lit(1), F.length(value))
-    digest = F.when(value.rlike("^[0-9A-F]*[A-F][0-9A-F]*$"), F.upper(digest)).otherwise(digest)
-    return F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 5, 16)))).otherwise(digest)
+    name = F.regexp_extract(value, f"^{NAMED}", 0)
+    secret = value.substr(F.length(name) + 1, F.length(value))
+    digest = _digest(secret, key, "secret", F.length(secret))
+    digest = F.when(secret.rlike("^[0-9A-F]*[A-F][0-9A-F]*$"), F.upper(digest)).otherwise(digest)
+    own = F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 5, 16)))).otherwise(digest)
+    return F.concat(name, own)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -149,7 +204,8 @@ def pseudonym(value: Column, key: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
     return (
-        F.when(value.contains("@"), _mail(value, key))
+        F.when(value.rlike(f"^{NAMED}"), _secret(value, key))
+        .when(value.contains("@"), _mail(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole(PHONE), _phone(value, key))
@@ -181,6 +237,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``KEY_SETTING``. Without one, a new random key
+    is drawn: equal values then stay linked within one run, but not between runs, and
+    nobody can turn the pseudonyms back."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
     """Every document with its personal data replaced.
 

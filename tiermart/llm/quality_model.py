@@ -129,7 +129,7 @@ def fit_documents(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     """The model of ``labels.quality`` from at most ``SAMPLE_ROWS`` documents
     of either label, picked by the hash of their id."""
     picked = [labelled_ids(labels, "quality", y, SAMPLE_ROWS).withColumn("label", F.lit(y)) for y in (0, 1)]
-    sample = docs.join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id").select("doc_id", "label", "text", "n_chars")
+    sample = docs.select("doc_id", "text", "n_chars").join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id")
 
     def inputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordInputs()

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm.texts import WORD_CHAR, labelled_ids, read, whole_text, words_of
+from tiermart.llm.texts import WORD_CHAR, labelled_ids, read, whole_text, with_own_columns, words_of
 
 #: Hash buckets of the two multinomials: enough that broken words of a small
 #: language don't share theirs with common words of the others.
@@ -30,6 +30,8 @@ PRIOR = 200.0
 MIN_RATIO = -0.15
 #: Words of a window that counts as repeated.
 WINDOW = 5
+#: The columns that a verdict adds.
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed", "kept"]
 
 
 def _gram_buckets(hashes: str) -> Column:
@@ -150,8 +152,12 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The filter also names the partition. Without that, Spark would move it
     below the counts and write each count out again wherever it is used.
     """
-    judged = judge(docs, labels).withColumn("__partition", F.spark_partition_id())
-    return judged.where(F.col("kept") & (F.col("__partition") >= 0)).select(docs.columns)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        judged = judge(rows, labels).withColumn("__partition", F.spark_partition_id())
+        return judged.where(F.col("kept") & (F.col("__partition") >= 0)).drop("__partition")
+
+    return with_own_columns(docs, keep, RESULTS)
 
 
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Lexicon:
     so passages copied from document to document don't make terms.
     """
     picked = [labelled_ids(labels, "toxic", y, SAMPLE_ROWS).withColumn("label", F.lit(y)) for y in (0, 1)]
-    sample = docs.join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id").where(F.col("text").isNotNull())
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id").where(F.col("text").isNotNull())
     places = sample.select("text", "label").mapInPandas(_words_in_context, "word string, context bigint, label int")
     once = places.groupBy("word", "context").agg(F.min("label").alias("label"))
     words = stored(once.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "words")
