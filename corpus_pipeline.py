@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.llm import contamination, pieces, pseudonyms, quality_rules, simhash
-from tiermart.llm.texts import read
+from tiermart.llm.texts import read, with_own_columns
 from tiermart.session import stored
 
 
@@ -29,13 +29,14 @@ def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with personal data replaced."""
-    return pseudonyms.pseudonymise(docs, "documents").drop("n_replaced")
+    """Documents with personal data replaced; see ``pseudonyms.secret_key``."""
+    key = pseudonyms.secret_key(spark)
+    return with_own_columns(docs, lambda rows: pseudonyms.pseudonymise(rows, key), ["n_replaced"])
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with token ids and the place of each token."""
-    return pieces.encode_documents(docs, pieces.model_file()).drop("decoded")
+    return with_own_columns(docs, lambda rows: pieces.encode_documents(rows, pieces.model_file()), ["decoded"])
 
 
 STAGES = [
