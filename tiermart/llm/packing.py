@@ -17,6 +17,7 @@ Spark then numbers the pieces of each length and looks up their places.
 from __future__ import annotations
 
 import bisect
+import gc
 import os
 from collections import defaultdict
 from collections.abc import Collection, Iterator
@@ -105,8 +106,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (4 bytes each,
     little-endian) of every document, cut after every ``capacity`` ids.
 
-    ``tokenizer`` is the content of a tokenizer file whose tokens never span white
-    space, so each string between white space is encoded once and remembered.
+    ``tokenizer`` is the content of a tokenizer file that ignores case and splits
+    texts at white space and between letters and marks, so each string between white
+    space is encoded once and remembered.
     A NULL or empty text is its end id alone. Repeated rows are documents of their
     own; all other columns are left out.
     """
@@ -116,6 +118,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = _ids(tokenizer), np.array([END_ID], "<u4").tobytes()
+        # Nothing here refers to itself, so a search for such garbage among the many
+        # small objects would only cost time.
+        gc.disable()
         for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, len(whole), TEXTS)):
             rows: list[tuple] = []
             texts = [(text or "").encode().split() for text in batch["text"].to_pylist()]
@@ -126,6 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        gc.enable()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
