@@ -118,9 +118,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = _ids(tokenizer), np.array([END_ID], "<u4").tobytes()
-        # Nothing here refers to itself, so a search for such garbage among the many
-        # small objects would only cost time.
-        gc.disable()
         for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, len(whole), TEXTS)):
             rows: list[tuple] = []
             texts = [(text or "").encode().split() for text in batch["text"].to_pylist()]
@@ -131,10 +128,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-        gc.enable()
+
+    def without_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Nothing in ``cut`` refers to itself, so a search for such garbage among its
+        many small objects would only cost time."""
+        gc.disable()
+        try:
+            yield from cut(batches)
+        finally:
+            gc.enable()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+        without_collection, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )
 
 
