@@ -19,7 +19,7 @@ def test_history_is_the_same_for_any_arrival(spark, sf001, scratch, monkeypatch)
     src, lake = os.path.join(scratch, "src"), Lakehouse(spark, os.path.join(scratch, "lake"))
     for files in reversed(split_feed(sf001, src, "customer_feed", 3)):
         land([files])
-        got = history.customer_history(spark, src, lake, buckets=4)
+        got = history.customer_history(spark, src, lake)
     assert rows(got) == want
     current = latest_per_key(feed, SPECS["customer_feed"].keys).drop("ingested_at", "change_seq")
     assert rows(got.where("is_current").select(current.columns)) == rows(current)

@@ -1,14 +1,10 @@
-"""Keyed tables stay whole with changed settings, two writers and lost ones."""
+"""Keyed tables stay whole after lost writers and in later runs."""
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
 
 from tiermart.plans.order_system import SPECS
-from tiermart.sources import fs
-from tiermart.sources.lake import BucketedTable, Lakehouse, SnapshotTable
+from tiermart.sources.lake import Lakehouse, SnapshotTable
 from tiermart.sources.tables import read_table
 from tiermart.streaming.silver import SilverFlow
 
@@ -24,59 +20,23 @@ def content(df):
     return sorted((r["k"], r["v"]) for r in df.collect())
 
 
-def test_the_first_bucket_count_stays(spark, scratch):
-    schema = batch(spark, [], "", 0).schema
-    BucketedTable(spark, f"{scratch}/t", ["k"], 8).merge(batch(spark, range(30), "old", 1), ORDER)
-    table = BucketedTable(spark, f"{scratch}/t", ["k"], 12)
-    table.merge(batch(spark, range(10, 34), "new", 2), ORDER)
-    assert content(table.read(schema)) == [(k, "old" if k < 10 else "new") for k in range(34)]
-    assert table.buckets == 8
-    assert spark.sql(f"SELECT count(*) FROM parquet.`{table.location()}`").first()[0] == 34
-
-
-@pytest.mark.parametrize("layout", ["whole", "buckets"])
-def test_two_writers_lose_no_row(spark, scratch, layout):
-    def write(i):
-        changes = batch(spark, range(i * 5, i * 5 + 10), f"w{i}", i)
-        if layout == "whole":
-            SnapshotTable(spark, f"{scratch}/t").merge(changes, ["k"], ORDER)
-        else:
-            BucketedTable(spark, f"{scratch}/t", ["k"], 3).merge(changes, ORDER)
-
-    with ThreadPoolExecutor(3) as pool:
-        list(pool.map(write, range(3)))
-    schema = batch(spark, [], "", 0).schema
-    got = SnapshotTable(spark, f"{scratch}/t").read() if layout == "whole" else BucketedTable(spark, f"{scratch}/t", ["k"]).read(schema)
-    assert content(got) == [(k, f"w{min(k // 5, 2)}") for k in range(20)]
-
-
-def test_a_writer_lost_between_buckets_leaves_old_rows(spark, scratch, monkeypatch):
-    table = BucketedTable(spark, f"{scratch}/t", ["k"], 4)
-    table.merge(batch(spark, range(20), "old", 1), ORDER)
-    moves, move = [], fs.move_new
-
-    def dies(*args):
-        moves.append(args)
-        if len(moves) == 3:
-            raise KeyboardInterrupt
-        return move(*args)
-
-    monkeypatch.setattr(fs, "move_new", dies)
-    with pytest.raises(KeyboardInterrupt):
-        table.merge(batch(spark, range(20), "new", 2), ORDER)
-    monkeypatch.undo()
-    table = BucketedTable(spark, f"{scratch}/t", ["k"], 4)
-    schema = batch(spark, [], "", 0).schema
-    assert [k for k, _ in content(table.read(schema))] == list(range(20))
-    table.merge(batch(spark, range(20), "new", 2), ORDER)
-    assert content(table.read(schema)) == [(k, "new") for k in range(20)]
+def test_a_lost_writer_leaves_the_table_as_it_was(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.merge(batch(spark, range(20), "old", 1), ["k"], ORDER)
+    # made-up leftover of a write that never finished
+    batch(spark, [1], "half", 9).write.parquet(f"{scratch}/t/version-{2:020d}-lost")
+    os.remove(f"{scratch}/t/version-{2:020d}-lost/_SUCCESS")
+    assert content(table.read()) == [(k, "old") for k in range(20)]
+    got = table.merge(batch(spark, range(10, 24), "new", 2), ["k"], ORDER)
+    assert content(got) == [(k, "old" if k < 10 else "new") for k in range(24)]
+    assert table.versions() == [1, 3]
 
 
-def test_a_silver_table_keeps_its_layout(spark, sf0001, scratch):
+def test_a_later_flow_continues_the_table(spark, sf0001, scratch):
     feed = read_table(spark, sf0001, "customer_feed")
     lake = Lakehouse(spark, os.path.join(scratch, "lake"), namespace_prefix="layout_")
     SilverFlow(lake, SPECS["customer_feed"]).process_batch(feed.where("c_custkey % 2 = 0"), 0)
-    flow = SilverFlow(lake, SPECS["customer_feed"], buckets=4)
+    flow = SilverFlow(lake, SPECS["customer_feed"])
     flow.process_batch(feed.where("c_custkey % 2 = 1"), 1)
     assert flow.read(feed.schema).count() == feed.select("c_custkey").distinct().count()
     assert spark.table("layout_silver.customer").count() == flow.read(feed.schema).count()

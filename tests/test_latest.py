@@ -71,20 +71,20 @@ def test_any_split_and_order_gives_the_same_table(spark, rows, cuts, data):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(row, min_size=1, max_size=20), cut=st.integers(0, 20), replay=st.booleans())
-def test_bucketed_merges_in_any_split_with_replays(spark, rows, cut, replay):
+def test_stored_merges_in_any_split_with_replays(spark, rows, cut, replay):
     import tempfile
 
-    from tiermart.sources.lake import BucketedTable
+    from tiermart.sources.lake import SnapshotTable
 
     full = [(k, v, s, T0 + dt.timedelta(hours=h)) for k, v, s, h in rows]
-    table = BucketedTable(spark, tempfile.mkdtemp(prefix="tiermart-buckets-") + "/t", ["k"], buckets=4)
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="tiermart-merges-") + "/t")
     batches = [full[:cut], full[cut:]]
     if replay:
         batches.append(full[:cut])  # a batch applied again after a failure
     for b in batches:
         if b:
-            table.merge(spark.createDataFrame(b, SCHEMA), ["change_seq", "ingested_at"])
-    got = table.read(spark.createDataFrame([], SCHEMA).schema)
+            table.merge(spark.createDataFrame(b, SCHEMA), ["k"], ["change_seq", "ingested_at"])
+    got = table.read_or_empty(spark.createDataFrame([], SCHEMA).schema)
     assert _rows(got) == _rows(latest_per_key(spark.createDataFrame(full, SCHEMA), ["k"]))
 
 

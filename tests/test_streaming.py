@@ -151,13 +151,12 @@ def test_refresh_in_two_halves_equals_one_run(spark, sf001, scratch):
     halves = {name: split_feed(sf001, src, name, 2) for name in ALL}
     for files in halves.values():
         land(files[:1])
-    # the halves run uses the bucketed silver layout, the single run the versioned one
     lake = Lakehouse(spark, os.path.join(scratch, "lake"), namespace_prefix="halves_")
-    medallion.refresh(spark, src, lake, buckets=8)
+    medallion.refresh(spark, src, lake)
     for files in halves.values():
         land(files[1:])
     counts = {(r["layer"], r["table_name"]): r["row_count"]
-              for r in medallion.refresh(spark, src, lake, buckets=8).collect()}
+              for r in medallion.refresh(spark, src, lake).collect()}
     one = Lakehouse(spark, os.path.join(scratch, "one"), namespace_prefix="one_")
     once = {(r["layer"], r["table_name"]): r["row_count"] for r in medallion.refresh(spark, sf001, one).collect()}
     assert counts == once
@@ -168,32 +167,11 @@ def test_refresh_in_two_halves_equals_one_run(spark, sf001, scratch):
     # a further run with no new rows changes nothing
     built = lake.snapshot("gold", "fact_order").versions()
     again = {(r["layer"], r["table_name"]): r["row_count"]
-             for r in medallion.refresh(spark, src, lake, buckets=8).collect()}
+             for r in medallion.refresh(spark, src, lake).collect()}
     assert again == counts
     assert lake.snapshot("gold", "fact_order").versions() == built
 
 
-def test_bucketed_silver_rewrites_only_touched_buckets(spark, sf001, scratch):
-    src = os.path.join(scratch, "src")
-    parts = split_feed(sf001, src, "lineitem_feed", 3)
-    land(parts)
-    lake = Lakehouse(spark, os.path.join(scratch, "lake"))
-    got = medallion.silver_table(spark, src, "lineitem_feed", lake, max_files_per_trigger=1, buckets=16)
-    spec = SPECS["lineitem_feed"]
-    want = latest_per_key(read_table(spark, sf001, "lineitem_feed"), spec.keys)
-    assert rows(got) == rows(want)
-    # a late batch touching one key rewrites one bucket folder only
-    from tiermart.sources.lake import BucketedTable
-
-    table = BucketedTable(spark, lake.table_path("silver", "lineitem"), spec.keys, 16)
-    before = table.versions()
-    one = read_table(spark, sf001, "lineitem_feed").orderBy("l_orderkey", "l_linenumber", "change_seq").limit(1)
-    table.merge(one, spec.order_by, spec.cluster_by)
-    assert sum(table.versions()[b] - before[b] for b in before) == 1
-    # re-applying the same changes leaves the table as it was (idempotent)
-    assert rows(table.read(read_table(spark, sf001, "lineitem_feed").schema)) == rows(want)
-
-
 def test_running_pipeline_picks_up_new_files(spark, sf001, scratch):
     src = os.path.join(scratch, "src")
     halves = {name: split_feed(sf001, src, name, 2) for name in ALL}

@@ -99,9 +99,9 @@ class OverrideTable:
         from pyspark.sql import types as T
 
         st = T.StructType.fromDDL(self.schema)
-        if self.snapshot.latest_version() is None:
+        if self.snapshot.location() is None:
             self.snapshot.write_next(spark.createDataFrame([], st))
-        return self.snapshot.read(schema=st)
+        return self.snapshot.read_or_empty(st)
 
     def upsert(self, edits: DataFrame, columns: Sequence[str], stamp: Column) -> DataFrame:
         """Apply one batch of per-key edits as a single new version."""

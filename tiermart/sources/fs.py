@@ -6,17 +6,9 @@ snapshot store and schema checks behave the same on a laptop and a cluster.
 
 from __future__ import annotations
 
-import threading
-
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-#: HDFS renames in one step. A local disk looks for the target first and renames
-#: then, so the writers of this process take turns.
-_moving = threading.Lock()
-
-
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
@@ -45,22 +37,6 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return sorted(out)
 
 
-def move_new(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename ``source`` to ``target`` unless that name is taken; of several
-    writers that try, one succeeds. False if the name was taken."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    files = hadoop.FileContext.getFileContext(hadoop.Path(target).toUri(), spark._jsc.hadoopConfiguration())
-    no_options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
-    try:
-        with _moving:
-            files.rename(hadoop.Path(source), hadoop.Path(target), no_options)
-    except Py4JJavaError as error:
-        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
-            return False
-        raise
-    return True
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one that exists)."""
     fs, jpath = _fs(spark, path)

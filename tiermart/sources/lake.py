@@ -1,22 +1,14 @@
-"""Where tables live: layer namespaces, clustered writes and keyed snapshots.
+"""Where tables live: layer namespaces, clustered writes and snapshots.
 
 A ``Lakehouse`` is a root folder with one namespace per layer (bronze,
 silver, gold). Tables are parquet folders registered in the session catalog
 as external tables, with a comment and properties.
 
-A ``SnapshotTable`` is rewritten as a whole: each write goes to a folder of its
-own, which gets the next version number once it is complete. A
-``BucketedTable`` does the same for each hash bucket of a keyed table, so a
-merge rewrites only the buckets that its changes touch.
-
-In both, no folder that a reader may use is ever changed, and a lost writer
-leaves the table as it was. Two writers cannot take the same version number:
-the slower one merges again, into what the faster one wrote.
+A ``SnapshotTable`` is rewritten as a whole, each time into a new folder.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -115,194 +107,77 @@ class Lakehouse:
                     comment: str = "") -> DataFrame:
         """Rebuild a table in full as a new snapshot version and publish it."""
         snap = self.snapshot(layer, name)
-        version = snap.write_next(df, cluster_by)
-        self.publish(layer, name, snap.version_path(version), comment)
+        self.publish(layer, name, snap.write_next(df, cluster_by), comment)
         return snap.read()
 
 
 class SnapshotTable:
-    """A table rewritten as a whole into numbered version folders."""
+    """A table that every write replaces as a whole, in a folder of its own.
+
+    The newest complete folder is the table, so readers keep what they began
+    with, and a lost writer leaves the table as it was. A table has one writer at
+    a time, as a stream's checkpoint ensures; several at once need a catalog whose
+    table format commits rows.
+    """
 
     PREFIX = "version-"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[tuple[int, float]] = []  # versions this object wrote and when, oldest first
+        self._written: list[tuple[str, float]] = []  # folders this object wrote and when, oldest first
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/{self.PREFIX}{version:020d}"
+    def _folders(self) -> list[str]:
+        """Folders of all versions, oldest first, complete or not."""
+        names = fs.list_names(self.spark, self.path, dirs_only=True)
+        return [f"{self.path}/{n}" for n in names if n.startswith(self.PREFIX)]
 
-    def is_complete(self, version: int) -> bool:
-        return fs.exists(self.spark, self.version_path(version) + "/_SUCCESS")
+    def _number(self, folder: str) -> int:
+        return int(folder.rsplit("/", 1)[1].split("-")[1])
 
-    def _numbers(self) -> list[int]:
-        names = fs.list_names(self.spark, self.path, dirs_only=True)
-        return sorted(int(n[len(self.PREFIX):]) for n in names if n.startswith(self.PREFIX))
+    def _is_complete(self, folder: str) -> bool:
+        return fs.exists(self.spark, f"{folder}/_SUCCESS")
 
     def versions(self) -> list[int]:
-        """Complete versions, ascending."""
-        return [v for v in self._numbers() if self.is_complete(v)]
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        """The highest complete version (below ``below`` if given). Folders
-        are probed from the newest down, so this costs one listing plus a
-        check or two, however many versions exist."""
-        for v in reversed(self._numbers()):
-            if (below is None or v < below) and self.is_complete(v):
-                return v
-        return None
-
-    def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        """The given version, or the current one; None when there is none."""
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.version_path(v))
-
-    def read_or_empty(self, schema: T.StructType, below: int | None = None) -> DataFrame:
-        v = self.latest_version(below)
-        if v is None:
+        """Numbers of the complete versions, ascending."""
+        return [self._number(f) for f in self._folders() if self._is_complete(f)]
+
+    def location(self) -> str | None:
+        """The folder of the current version; None if never written."""
+        return next((f for f in reversed(self._folders()) if self._is_complete(f)), None)
+
+    def read(self) -> DataFrame | None:
+        """The current version; None if never written."""
+        folder = self.location()
+        return None if folder is None else self.spark.read.parquet(folder)
+
+    def read_or_empty(self, schema: T.StructType) -> DataFrame:
+        """The current version, or no rows if never written."""
+        folder = self.location()
+        if folder is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.version_path(v))
-
-    def _stage(self, df: DataFrame, cluster_by: Sequence[str]) -> str:
-        staged = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        clustered_write(df, staged, cluster_by)
-        return staged
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def write_next(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> str:
+        """Replace the table; returns its new folder."""
+        number = max(map(self._number, self._folders()), default=0) + 1
+        folder = f"{self.path}/{self.PREFIX}{number:020d}-{uuid.uuid4().hex[:8]}"
+        clustered_write(df, folder, cluster_by)
+        self._written.append((folder, time.monotonic()))
+        return folder
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+              cluster_by: Sequence[str] = ()) -> DataFrame:
+        """Upsert ``changes`` by key, keeping the latest row of each; returns
+        the table. Merging the same changes again changes no row."""
+        from tiermart.operators.latest import merge_latest
 
-    def _commit(self, staged: str, version: int) -> bool:
-        if not fs.move_new(self.spark, staged, self.version_path(version)):
-            return False
-        self._written.append((version, time.monotonic()))
-        return True
+        self.write_next(merge_latest(self.read_or_empty(changes.schema), changes, keys, order_by), cluster_by)
+        return self.read_or_empty(changes.schema)
 
     def prune_own(self, min_age: float = RETENTION_SECONDS) -> None:
         """Delete versions this object wrote that were replaced at least
         ``min_age`` seconds ago; readers that began before must be done by
         then. Versions written by other runs are never touched."""
         while len(self._written) > 1 and time.monotonic() - self._written[1][1] >= min_age:
-            fs.delete_tree(self.spark, self.version_path(self._written.pop(0)[0]))
-
-    def write_next(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
-        """Replace the table; returns the new version."""
-        staged = self._stage(df, cluster_by)
-        while True:
-            version = (self.latest_version() or 0) + 1
-            if self._commit(staged, version):
-                return version
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-        cluster_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Upsert ``changes`` by key into the current version, keeping the
-        latest row per key, and commit the result as the next version."""
-        from tiermart.operators.latest import merge_latest
-
-        while True:
-            version = self.latest_version() or 0
-            base = self.read_or_empty(changes.schema, below=version + 1)
-            staged = self._stage(merge_latest(base, changes, keys, order_by), cluster_by)
-            if self._commit(staged, version + 1):
-                return self.read(schema=changes.schema)
-            fs.delete_tree(self.spark, staged)
-
-
-class BucketedTable:
-    """A keyed table in hash buckets; a merge rewrites the touched ones.
-
-    Folder names carry the number of buckets, which stays as the first merge
-    set it, whatever later callers ask for. A merge replaces bucket by bucket;
-    it is idempotent, so a batch that is run again after a failure completes it.
-    """
-
-    BUCKET = "_bucket"
-    FOLDER = re.compile(r"bucket-(\d+)-of-(\d+)-version-(\d+)")
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = tuple(keys)
-        self._asked = buckets
-        self._written: dict[int, str] = {}  # current folders that this object wrote, by bucket
-        self._replaced: list[tuple[str, float]] = []  # those it replaced since, and when
-
-    def _folders(self) -> list[tuple[int, int, int]]:
-        """(bucket, number of buckets, version) of every folder."""
-        found = map(self.FOLDER.fullmatch, fs.list_names(self.spark, self.path, dirs_only=True))
-        return [tuple(map(int, m.groups())) for m in found if m]
-
-    @property
-    def buckets(self) -> int:
-        return next((of for _, of, _ in self._folders()), self._asked)
-
-    def versions(self) -> dict[int, int]:
-        """The current version of each bucket that has rows."""
-        return {bucket: version for bucket, _, version in sorted(self._folders())}
-
-    def _folder(self, bucket: int, buckets: int, version: int) -> str:
-        return f"bucket-{bucket:05d}-of-{buckets:05d}-version-{version:010d}"
-
-    def exists(self) -> bool:
-        return bool(self._folders())
-
-    def location(self) -> str:
-        """One path pattern that covers the current folders."""
-        buckets = self.buckets
-        return f"{self.path}/{{{','.join(self._folder(b, buckets, v) for b, v in self.versions().items())}}}"
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        """Current rows; empty if never written."""
-        return self._read(schema, self.versions())
-
-    def _read(self, schema: T.StructType, versions: Mapping[int, int]) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], schema)
-        buckets = self.buckets
-        return self.spark.read.schema(schema).parquet(
-            *[f"{self.path}/{self._folder(b, buckets, v)}" for b, v in versions.items()]
-        )
-
-    def merge(self, changes: DataFrame, order_by: Sequence[str], cluster_by: Sequence[str] = ()) -> None:
-        """Upsert ``changes`` by key, keeping the latest row."""
-        from tiermart.operators.latest import merge_latest
-
-        buckets = self.buckets
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
-        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
-        while touched:
-            versions = {b: v for b, v in self.versions().items() if b in touched}
-            base = self._read(changes.schema, versions)
-            merged = merge_latest(base, changes.where(bucket.isin(touched)), self.keys, order_by)
-            staged = f"{self.path}/_writing-{uuid.uuid4().hex}"
-            (
-                merged.withColumn(self.BUCKET, bucket)
-                .repartitionByRange(self.BUCKET, *cluster_by, F.xxhash64(*self.keys))
-                .sortWithinPartitions(self.BUCKET, *cluster_by)
-                .write.partitionBy(self.BUCKET)
-                .parquet(staged)
-            )
-            taken = []
-            for b in touched:
-                target = f"{self.path}/{self._folder(b, buckets, versions.get(b, 0) + 1)}"
-                if not fs.move_new(self.spark, f"{staged}/{self.BUCKET}={b}", target):
-                    taken.append(b)
-                    continue
-                if b in self._written:
-                    self._replaced.append((self._written[b], time.monotonic()))
-                self._written[b] = target
-            fs.delete_tree(self.spark, staged)
-            touched = taken
-
-    def prune_own(self, min_age: float = RETENTION_SECONDS) -> None:
-        """Delete folders this object wrote that were replaced at least
-        ``min_age`` seconds ago."""
-        while self._replaced and time.monotonic() - self._replaced[0][1] >= min_age:
-            fs.delete_tree(self.spark, self._replaced.pop(0)[0])
+            fs.delete_tree(self.spark, self._written.pop(0)[0])

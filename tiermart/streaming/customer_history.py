@@ -45,10 +45,10 @@ def validity_ranges(versions: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(spark: SparkSession, source_dir: str, lake: Lakehouse, buckets: int | None = None,
+def customer_history(spark: SparkSession, source_dir: str, lake: Lakehouse,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge newly arrived customer changes into the history and return it."""
-    flow = SilverFlow(lake, VERSIONS, buckets)
+    flow = SilverFlow(lake, VERSIONS)
     stream = stream_table(spark, source_dir, "customer_feed", max_files_per_trigger)
     await_flows({"customer_feed": flow.start(stream)}, {"customer_feed": flow})
     return validity_ranges(flow.read(schema_of("customer_feed")))

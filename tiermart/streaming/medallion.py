@@ -79,30 +79,30 @@ def silver_streams_from_bronze(lake: Lakehouse, sources: Sequence[str],
     return {s: stream_bronze(lake, s, max_files_per_trigger=max_files_per_trigger) for s in sources}
 
 
-def start_silver(lake: Lakehouse, streams: dict[str, DataFrame], trigger: str = AVAILABLE_NOW,
-                 buckets: int | None = None) -> tuple[dict[str, StreamingQuery], dict[str, SilverFlow]]:
+def start_silver(lake: Lakehouse, streams: dict[str, DataFrame], trigger: str = AVAILABLE_NOW
+                 ) -> tuple[dict[str, StreamingQuery], dict[str, SilverFlow]]:
     """Start one silver flow per stream."""
-    flows = {s: SilverFlow(lake, SPECS[s], buckets) for s in streams}
+    flows = {s: SilverFlow(lake, SPECS[s]) for s in streams}
     queries = {s: flows[s].start(streams[s], trigger) for s in streams}
     return queries, flows
 
 
-def current_silver(spark: SparkSession, lake: Lakehouse, buckets: int | None = None) -> dict[str, DataFrame]:
+def current_silver(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
     """Current silver tables by silver name (empty if never written)."""
     return {
-        spec.silver: SilverFlow(lake, spec, buckets).read(schema_of(spec.source))
+        spec.silver: SilverFlow(lake, spec).read(schema_of(spec.source))
         for spec in SPECS.values()
     }
 
 
-def refresh_gold(spark: SparkSession, lake: Lakehouse, buckets: int | None = None) -> dict[str, DataFrame]:
+def refresh_gold(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
     """Rebuild the dimensions and the fact from current silver, publish them.
 
     The four rebuilds are independent jobs over the same silver tables, so
     they are submitted together and Spark schedules them side by side. If gold
     was built from the very files that silver has now, it is left as it is.
     """
-    silver = current_silver(spark, lake, buckets)
+    silver = current_silver(spark, lake)
     files = sorted(f for df in silver.values() for f in df.inputFiles())
     built_from = f"{lake.root}/gold/_built_from/{hashlib.sha256(chr(10).join(files).encode()).hexdigest()}"
     if fs.exists(spark, built_from):
@@ -128,7 +128,6 @@ class RunningPipeline:
     bronze: dict[str, StreamingQuery]
     silver: dict[str, StreamingQuery]
     flows: list[BronzeFlow | SilverFlow]
-    buckets: int | None = None
 
     def refresh_gold(self) -> dict[str, DataFrame]:
         """Publish bronze and rebuild gold. If a stream has failed, all are
@@ -139,7 +138,7 @@ class RunningPipeline:
                 self.stop()
                 raise next((f.failure for f in self.flows if f.failure), query.exception())
         publish_bronze(self.lake)
-        return refresh_gold(self.spark, self.lake, self.buckets)
+        return refresh_gold(self.spark, self.lake)
 
     def stop(self) -> None:
         for q in [*self.bronze.values(), *self.silver.values()]:
@@ -153,35 +152,33 @@ def refresh(
     lake: Lakehouse,
     trigger: str = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
-    buckets: int | None = None,
     update_id: int | None = None,
 ) -> DataFrame | RunningPipeline:
     """One incremental update of every layer, in dependency order.
 
     Returns ``layer, table_name, row_count`` per published table when the
-    trigger drains and stops; a running pipeline otherwise. ``buckets`` picks
-    the bucketed silver layout (see ``tiermart.streaming.silver``). With an
+    trigger drains and stops; a running pipeline otherwise. With an
     ``update_id``, the rules are counted over the rows that this update brings,
     also if it then fails (see ``rule_counts_by_update``).
     """
     bronze, copies = start_bronze(spark, source_dir, lake, MEDALLION_SOURCES, trigger, max_files_per_trigger)
     if trigger != AVAILABLE_NOW:
         streams = silver_streams_from_bronze(lake, MEDALLION_SOURCES, max_files_per_trigger)
-        queries, flows = start_silver(lake, streams, trigger, buckets)
-        return RunningPipeline(spark, lake, bronze, queries, [*copies.values(), *flows.values()], buckets)
+        queries, flows = start_silver(lake, streams, trigger)
+        return RunningPipeline(spark, lake, bronze, queries, [*copies.values(), *flows.values()])
     await_flows(bronze, copies)
     publish_bronze(lake)
     if update_id is not None:
         record_rule_counts(lake, silver_streams_from_bronze(lake, MEDALLION_SOURCES), update_id)
     streams = silver_streams_from_bronze(lake, MEDALLION_SOURCES, max_files_per_trigger)
-    queries, flows = start_silver(lake, streams, AVAILABLE_NOW, buckets)
+    queries, flows = start_silver(lake, streams, AVAILABLE_NOW)
     await_flows(queries, flows)
     for flow in flows.values():
         flow.publish()
-    gold = refresh_gold(spark, lake, buckets)
+    gold = refresh_gold(spark, lake)
     counts = [_count(read_bronze(lake, s), layer="bronze", table_name=s)
               for s in MEDALLION_SOURCES]
-    silver = current_silver(spark, lake, buckets)
+    silver = current_silver(spark, lake)
     counts += [_count(silver[SPECS[s].silver], layer="silver", table_name=s) for s in MEDALLION_SOURCES]
     counts += [_count(df, layer="gold", table_name=name) for name, df in gold.items()]
     return _union(counts)
@@ -294,11 +291,11 @@ def bronze_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, source_dir: str, source: str, lake: Lakehouse | None = None,
-                 max_files_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one source table into its silver table and return the table."""
     lake = lake or Lakehouse(spark, new_work_dir(spark, "lakehouse"))
     stream = stream_table(spark, source_dir, source, max_files_per_trigger)
-    queries, flows = start_silver(lake, {source: stream}, AVAILABLE_NOW, buckets)
+    queries, flows = start_silver(lake, {source: stream}, AVAILABLE_NOW)
     await_flows(queries, flows)
     return flows[source].read(schema_of(source))
 

@@ -8,11 +8,9 @@ Each micro-batch of a source stream goes through one ``foreachBatch`` call:
 4. drop rules remove their rows;
 5. the surviving rows are merged into the silver table by key.
 
-By default a batch rewrites the whole table as a new version. With ``buckets``
-set, a new table is kept in hash buckets and a batch rewrites only those its
-keys fall in, so its cost follows its size rather than the table's. A table
-stays in the layout it was created with. The merge is idempotent and keeps the
-latest row per key by a total order, so a replayed batch changes no row and any
+A batch rewrites the whole table as a new version, so large tables want few,
+large batches: by default an update takes all that has arrived as one. The merge
+is idempotent and keeps the latest row per key by a total order, so a replayed batch changes no row and any
 split of the input into batches gives the same table.
 """
 
@@ -24,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiermart.operators.quality import RuleViolation, expect_or_drop, raise_on_failures, rule_metrics
 from tiermart.plans.order_system import TableSpec
-from tiermart.sources.lake import BucketedTable, Lakehouse
+from tiermart.sources.lake import Lakehouse
 from tiermart.streaming.bronze import AVAILABLE_NOW, apply_trigger
 
 METRICS_TABLE = "rule_metrics"
@@ -33,13 +31,10 @@ METRICS_TABLE = "rule_metrics"
 class SilverFlow:
     """Keeps one silver table in line with a stream of its source rows."""
 
-    def __init__(self, lake: Lakehouse, spec: TableSpec, buckets: int | None = None):
+    def __init__(self, lake: Lakehouse, spec: TableSpec):
         self.lake = lake
         self.spec = spec
         self.snapshot = lake.snapshot("silver", spec.silver)
-        bucketed = BucketedTable(lake.spark, self.snapshot.path, spec.keys, buckets or 1)
-        in_buckets = bucketed.exists() or (buckets and self.snapshot.latest_version() is None)
-        self.bucketed = bucketed if in_buckets else None
         self.failure: RuleViolation | None = None
 
     def metrics_path(self, batch_id: int) -> str:
@@ -52,12 +47,9 @@ class SilverFlow:
             if self.spec.rules:
                 self._check(batch, batch_id)
             kept = expect_or_drop(batch, self.spec.rules)
-            if self.bucketed is not None:
-                self.bucketed.merge(kept, self.spec.order_by, self.spec.cluster_by)
-            else:
-                self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
+            self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
             self.publish()
-            (self.bucketed or self.snapshot).prune_own()
+            self.snapshot.prune_own()
         finally:
             batch.unpersist()
 
@@ -81,11 +73,7 @@ class SilverFlow:
 
     def publish(self) -> None:
         """Point the silver table name at the current data."""
-        if self.bucketed is not None:
-            location = self.bucketed.location() if self.bucketed.exists() else None
-        else:
-            v = self.snapshot.latest_version()
-            location = None if v is None else self.snapshot.version_path(v)
+        location = self.snapshot.location()
         if location is not None:
             self.lake.publish("silver", self.spec.silver, location,
                               comment=f"Latest row per key of {self.spec.source}",
@@ -100,8 +88,6 @@ class SilverFlow:
 
     def read(self, schema) -> DataFrame:
         """The current table (empty, with ``schema``, if never written)."""
-        if self.bucketed is not None:
-            return self.bucketed.read(schema)
         return self.snapshot.read_or_empty(schema)
 
 
