@@ -68,3 +68,13 @@ def test_per_batch_rule_counts_sum_to_whole_table_counts(spark, sf001):
               per_batch.groupBy("dataset", "rule").agg(F.sum("passed").alias("p"), F.sum("failed").alias("f")).collect()}
     whole = {(r["dataset"], r["rule"]): (r["passed"], r["failed"]) for r in md.expectation_metrics_job(spark, sf001).collect()}
     assert summed == whole
+
+
+def test_error_report_covers_every_scored_order(spark, sf001, features):
+    rows = opm.prediction_errors_job(spark, sf001).collect()
+    assert len({(r["order_month"], r["market_segment"]) for r in rows}) == len(rows)
+    assert sum(r["order_count"] for r in rows) == features.count()
+    assert all(abs(r["mean_error"]) <= r["mae"] + 1e-6 and r["mae"] <= r["rmse"] + 1e-6 for r in rows)
+    spread = features.agg(F.var_pop("o_totalprice") * F.count("*")).first()[0]
+    assert sum(r["order_count"] * r["rmse"] ** 2 for r in rows) <= spread / 4
+    assert len({r["model_version"] for r in rows}) == 1

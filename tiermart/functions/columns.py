@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -127,3 +127,9 @@ def format_measure(
         piece = text(v / F.lit(threshold), suffix)
         out = F.when(cond, piece) if out is None else out.when(cond, piece)
     return out.otherwise(text(v, ""))
+
+
+def content_hash(columns: Sequence[str]) -> Column:
+    """A hash of whole rows. Spark's hash skips NULLs, so this one also covers
+    which columns are NULL."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])

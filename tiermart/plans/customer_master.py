@@ -79,6 +79,26 @@ def master_page(customers: DataFrame, overrides: DataFrame, n: int = 50) -> Data
     return with_overrides(first, overrides).orderBy("c_custkey")
 
 
+def revenue_moved(customers: DataFrame, overrides: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per pair of original and effective segment.
+    Orders are summed per customer before they meet the customers."""
+    spent = orders.where("o_custkey IS NOT NULL").groupBy("o_custkey").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").alias("revenue")
+    )
+    moves = with_overrides(customers, overrides).withColumnRenamed("market_segment", "effective_segment")
+    originals = customers.select("c_custkey", F.col("c_mktsegment").alias("original_segment"))
+    return (
+        originals.join(moves, "c_custkey")
+        .join(spent, F.col("c_custkey") == F.col("o_custkey"), "left")
+        .groupBy("original_segment", "effective_segment")
+        .agg(
+            F.count(F.lit(1)).alias("customer_count"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
+            F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+        )
+    )
+
+
 def override_table(spark: SparkSession, path: str) -> OverrideTable:
     """The keyed override table stored at ``path``."""
     return OverrideTable(SnapshotTable(spark, path), OVERRIDE_SCHEMA, "c_custkey")
@@ -118,3 +138,10 @@ def master_page_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     feed = t.read("customer_feed")
     return master_page(current(t, "customer_feed"), current_overrides(t.read("customer_edits"), feed))
+
+
+def revenue_moved_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue that edits move from one market segment to another."""
+    t = SourceTables(spark, source_dir)
+    overrides = current_overrides(t.read("customer_edits"), t.read("customer_feed"))
+    return revenue_moved(current(t, "customer_feed", ["c_mktsegment"]), overrides, current(t, "order_feed", ["o_totalprice"]))

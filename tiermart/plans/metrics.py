@@ -250,15 +250,7 @@ class MetricModel:
         for n in windowed:
             out = self._join_trailing(out, rows, self._measure(n), by)
 
-        for n in ratios:
-            m = self._measure(n)
-            num, den = (F.col(i).cast("double") for i in m.inputs)
-            value = F.try_divide(num, den)
-            if m.scale != 1.0:
-                value = value * F.lit(m.scale)
-            out = out.withColumn(n, value)
-
-        out = out.select(*by, *measures)
+        out = self._with_ratios(out, ratios).select(*by, *measures)
         if where is not None:
             out = out.where(F.expr(where) if isinstance(where, str) else where)
         if order_by:
@@ -267,6 +259,32 @@ class MetricModel:
             out = out.limit(limit)
         return out
 
+    def _with_ratios(self, out: DataFrame, names: Sequence[str]) -> DataFrame:
+        for n in names:
+            m = self._measure(n)
+            num, den = (F.col(i).cast("double") for i in m.inputs)
+            value = F.try_divide(num, den)
+            if m.scale != 1.0:
+                value = value * F.lit(m.scale)
+            out = out.withColumn(n, value)
+        return out
+
+    def cube(self, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """``query`` at every grain, from all of ``by`` down to the grand total,
+        in one pass over the rows; without rows there are no groups.
+
+        ``grain`` names the dimensions that a row is grouped by, joined by
+        commas. The others are NULL, as is a group whose own value is NULL.
+        """
+        names = self._base_measures(measures)
+        if any(self._measure(n).kind == TRAILING for n in names):
+            raise ValueError("trailing measures have no subtotals")
+        plain = [self._measure(n) for n in names if self._measure(n).kind != RATIO]
+        grain = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in by])
+        out = self.base_rows(by, names).cube(*by).agg(grain.alias("grain"), *[self._agg_expr(m).alias(m.name) for m in plain])
+        ratios = [n for n in names if self._measure(n).kind == RATIO]
+        return self._with_ratios(out, ratios).select("grain", *by, *measures)
+
     def _join_trailing(self, out: DataFrame, rows: DataFrame, m: Measure, by: list[str]) -> DataFrame:
         """Attach a trailing measure to the grouped result ``out``.
 

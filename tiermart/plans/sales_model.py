@@ -26,6 +26,8 @@ from tiermart.plans.metrics import (
     MetricModel,
 )
 from tiermart.plans.order_system import current
+from tiermart.session import new_work_dir
+from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import SourceTables
 
 USD2 = Format("currency", 2, True)
@@ -278,6 +280,15 @@ def trailing_customers_by_segment_month(model: MetricModel) -> DataFrame:
                        order_by=[_asc_nulls_last("order_month"), _asc_nulls_last("market_segment")])
 
 
+def sales_cube(model: MetricModel) -> DataFrame:
+    """Headline measures for every combination of year, nation and segment,
+    with all subtotals."""
+    return model.cube(
+        ["order_count", "total_revenue", "unique_customers", "avg_order_value", "revenue_per_customer"],
+        ["order_year", "customer_nation", "market_segment"],
+    )
+
+
 def by_terms(model: MetricModel) -> DataFrame:
     """Revenue and AOV by industry and country, requested by synonyms."""
     return model.query_terms(["Revenue", "aov"], ["INDUSTRY", "country"],
@@ -317,8 +328,6 @@ def dashboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     dataset is computed from it; returns each dataset's row count."""
     from functools import reduce
 
-    from tiermart.session import new_work_dir
-
     datasets = refresh_dashboard(load_sales_model(spark, source_dir), new_work_dir(spark, "sales_model"))
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
@@ -328,6 +337,13 @@ def dashboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------- jobs over a source folder
+def sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales cube as a gold table that dashboards filter by grain."""
+    lake = Lakehouse(spark, new_work_dir(spark, "sales_cube"))
+    cube = sales_cube(load_sales_model(spark, source_dir))
+    return lake.materialize(cube, "gold", "sales_cube", ("grain",), comment="Sales measures with all subtotals")
+
+
 def _job(fn):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(load_sales_model(spark, source_dir))
