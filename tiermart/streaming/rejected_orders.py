@@ -1,20 +1,26 @@
-"""Order changes that the drop rules keep out of silver, for whoever repairs
-them: each with the rules it breaks and what silver shows instead."""
+"""Order changes that the drop rules keep out of silver: each with the rules it
+breaks and what silver shows instead, and the repair of those whose codes are wrong
+only in case or outer spaces."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.operators.quality import DROP
+from tiermart.operators.quality import DROP, expect_or_drop
 from tiermart.plans.order_system import SPECS
 from tiermart.session import new_work_dir
 from tiermart.sources.lake import Lakehouse
 from tiermart.sources.tables import schema_of, stream_table
 from tiermart.streaming.bronze import AVAILABLE_NOW, apply_trigger, await_all
 from tiermart.streaming.medallion import silver_table
+from tiermart.streaming.silver import SilverFlow
 
 ORDERS = SPECS["order_feed"]
+#: The columns with codes that a repair may tidy up.
+CODES = ("o_orderstatus", "o_orderpriority")
 
 
 def with_broken_rules(orders: DataFrame) -> DataFrame:
@@ -52,3 +58,44 @@ def rejected_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse(spark, new_work_dir(spark, "lakehouse"))
     rejected = quarantine(spark, source_dir, lake)
     return with_silver_state(rejected, silver_table(spark, source_dir, "order_feed", lake))
+
+
+def with_tidy_codes(rejected: DataFrame) -> DataFrame:
+    """The rows with outer spaces cut off their codes and a to z in upper case."""
+    return rejected.withColumns(
+        {c: F.translate(F.trim(c), string.ascii_lowercase, string.ascii_uppercase) for c in CODES}
+    )
+
+
+def repair_quarantine(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFrame:
+    """Merge repaired changes into silver and tell what became of each rejected one:
+    ``applied`` if silver now holds it, ``outdated`` if a later version counts, or
+    ``not_repairable``.
+
+    The quarantine keeps every row as it arrived, and the outcomes are stored beside
+    it. A second repair changes nothing.
+    """
+    columns = schema_of("order_feed").fieldNames()
+    rejected = quarantine(spark, source_dir, lake).select(columns).distinct()
+    silver_table(spark, source_dir, "order_feed", lake)
+    repaired = expect_or_drop(with_tidy_codes(rejected), ORDERS.rules)
+    flow = SilverFlow(lake, ORDERS)
+    now = flow.snapshot.merge(repaired, ORDERS.keys, ORDERS.order_by, ORDERS.cluster_by)
+    flow.publish()
+
+    row = F.struct(*columns)
+    held = now.select(F.col("o_orderkey").alias("_key"), row.alias("_held"))
+    tidy = with_tidy_codes(rejected.withColumn("_arrived", row)).withColumn("_tidy", row)
+    repairable = expect_or_drop(tidy.select(*columns, "_arrived", "_tidy"), ORDERS.rules).join(
+        held, F.col("o_orderkey") == F.col("_key"), "left"
+    )
+    applied = F.when(F.col("_tidy").eqNullSafe(F.col("_held")), "applied").otherwise("outdated")
+    rest = with_broken_rules(tidy).select("_arrived.*", F.lit("not_repairable").alias("outcome"))
+    outcomes = repairable.select("_arrived.*", applied.alias("outcome")).unionByName(rest)
+    return lake.materialize(outcomes, "silver", "orders_repairs", ("o_orderkey",), comment="What became of rejected orders")
+
+
+def repair_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair all quarantined order changes and report each."""
+    outcomes = repair_quarantine(spark, source_dir, Lakehouse(spark, new_work_dir(spark, "lakehouse")))
+    return outcomes.select("o_orderkey", "change_seq", "ingested_at", *CODES, "outcome")
