@@ -58,6 +58,21 @@ def test_components_match_all_pairs(spark, monkeypatch, paired):
     assert {v: root.get(v, v) for v in values} == want
 
 
+def test_no_fingerprints_are_gathered_for_a_broadcast(spark, monkeypatch):
+    plans, store = [], simhash.stored
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    monkeypatch.setattr("tiermart.llm.components.stored", noted)
+    text = " ".join(map(str, range(300)))
+    noted(simhash.near_duplicates(_docs(spark, [text, text + " end", "another text", None])), "found")
+    assert "SortMergeJoin" in "".join(plans)
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_one_document_of_a_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(400))
     docs = _docs(spark, [long, long, long + " end", "other words stand here", None, ""])

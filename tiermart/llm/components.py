@@ -2,7 +2,8 @@
 
 Links are rewired in rounds toward the least node until every component is a
 star around its least node. A round only aggregates and joins on nodes; the
-driver sees two numbers a round.
+driver sees two numbers a round. The joins are merge joins, because links take so
+little room in files that Spark would gather millions on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ def _larger_to_least(links: DataFrame) -> DataFrame:
     """Hangs each node's larger neighbours on its least neighbour or itself."""
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _smaller_to_least(links: DataFrame) -> DataFrame:
     """Hangs each node and its smaller neighbours on the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
 
 

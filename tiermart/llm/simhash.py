@@ -8,6 +8,10 @@ tallied for shared positional bytes and then compared bit by bit.
 
 Documents with one fingerprint are one node of the link graph, however many
 they are.
+
+Joins on fingerprints and index keys are merge joins: Spark takes these tables for
+smaller than they are, because a fingerprint becomes many rows and repeated numbers
+take little room in files, and would gather them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -107,7 +111,7 @@ def _paired(members: DataFrame, max_bits: int) -> DataFrame:
         & (_shared_bytes(differing.bitwiseOR(F.col("a.above"))) == 8 - max_bits)
         & (F.bit_count(differing) <= max_bits)
     )
-    return a.join(b, found).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+    return a.join(b.hint("merge"), found).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
 def _through_variants(members: DataFrame, max_bits: int) -> DataFrame:
@@ -128,7 +132,7 @@ def _through_variants(members: DataFrame, max_bits: int) -> DataFrame:
         "bytes", "fingerprint", F.explode(changes).alias("change")
     ).select("bytes", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("variant"))
     least = variants.groupBy("bytes", "variant").agg(F.min("fingerprint").alias("least"))
-    links = variants.join(least, ["bytes", "variant"]).where("fingerprint <> least")
+    links = variants.join(least.hint("merge"), ["bytes", "variant"]).where("fingerprint <> least")
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("least"))) <= max_bits
     return links.where(near).select(F.col("least").alias("a"), F.col("fingerprint").alias("b")).distinct()
 
@@ -147,7 +151,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         "place.*", F.col("place.bytes").bitwiseAND(F.col("fingerprint")).alias("key"), "fingerprint"
     )
     keys = index.groupBy("bytes", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(index.join(keys, ["bytes", "key"]), "simhash-index")
+    members = stored(index.join(keys.hint("merge"), ["bytes", "key"]), "simhash-index")
     links = _paired(members.where(F.col("n") <= PAIRED), max_bits)
     if members.where(F.col("n") > PAIRED).isEmpty():
         return links
@@ -165,13 +169,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     marks = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"), "fingerprints")
     nodes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = stored(components(link_fingerprints(nodes, max_bits)), "components")
-    rooted = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
+    rooted = nodes.join(roots.hint("merge"), nodes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marks.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    found = rooted.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return marks.join(found.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
