@@ -104,6 +104,22 @@ def test_a_write_between_two_batches_loses_neither(spark, sf001, scratch):
     assert rows(flow.read(feed.schema)) == rows(latest_per_key(feed, spec.keys))
 
 
+def test_a_merge_has_the_memory_for_itself(spark, sf001, scratch, monkeypatch):
+    from tiermart.sources.lake import SnapshotTable
+    from tiermart.streaming.silver import SilverFlow
+
+    cached, merge = [], SnapshotTable.merge
+
+    def noted(self, changes, *args):
+        cached.append("InMemoryRelation" in changes._jdf.queryExecution().withCachedData().toString())
+        return merge(self, changes, *args)
+
+    monkeypatch.setattr(SnapshotTable, "merge", noted)
+    flow = SilverFlow(Lakehouse(spark, os.path.join(scratch, "lake")), SPECS["customer_feed"])
+    flow.process_batch(read_table(spark, sf001, "customer_feed"), 0)
+    assert cached == [False]
+
+
 def test_a_running_pipeline_raises_a_broken_rule(spark, sf001, scratch):
     src = os.path.join(scratch, "src")
     for name in ALL:

@@ -40,15 +40,17 @@ def latest_per_key(
     columns = df.columns
     if used is not None:
         columns = columns[: 1 + max(columns.index(c) for c in (*keys, *used))]
+    # Keys and ordering columns are equal where the rest of a row decides, so
+    # they are shuffled once and not again as part of the row.
+    places = {c: f"_latest._order{i}" for i, c in enumerate(order_by)}
+    rest = [c for c in columns if c not in places and c not in keys]
+    places |= {c: f"_latest._rest{i}" for i, c in enumerate(rest)} | {c: c for c in keys}
     ranked = F.struct(
         *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order_by)],
-        F.struct(*columns).alias("_row"),
-    )
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(ranked).alias("_latest"))
-        .select(*[F.col(f"_latest._row.{c}").alias(c) for c in columns])
+        *[F.col(c).alias(f"_rest{i}") for i, c in enumerate(rest)],
+        F.lit(True).alias("_seen"),
     )
+    return df.groupBy(*keys).agg(F.max(ranked).alias("_latest")).select(*[F.col(places[c]).alias(c) for c in columns])
 
 
 def merge_latest(

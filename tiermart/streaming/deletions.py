@@ -23,12 +23,15 @@ from tiermart.streaming.medallion import current_silver
 from tiermart.streaming.silver import SilverFlow
 
 MARK = "is_deletion"
+# Both tables only keep what the stored orders and lines are made from, so their
+# rows are not laid out by date, which would shuffle them once more.
 ORDERS = replace(
     SPECS["order_feed"],
     silver="order_states",
+    cluster_by=(),
     rules=tuple(Rule(r.name, f"{MARK} OR ({r.predicate})", r.action) for r in SPECS["order_feed"].rules if r.action == DROP),
 )
-LINES = replace(SPECS["lineitem_feed"], silver="all_lines")
+LINES = replace(SPECS["lineitem_feed"], silver="all_lines", cluster_by=())
 
 
 def refresh(spark: SparkSession, source_dir: str, lake: Lakehouse, deletion: str,
@@ -51,9 +54,9 @@ def refresh(spark: SparkSession, source_dir: str, lake: Lakehouse, deletion: str
     lines = flows["lineitem_feed"].read(schema_of("lineitem_feed"))
     gone = states.where(MARK).select(F.col("o_orderkey").alias("l_orderkey"))
     stored = {
-        "orders": lake.materialize(states.where(~F.col(MARK)).drop(MARK), "silver", "orders", ORDERS.cluster_by),
+        "orders": lake.materialize(states.where(~F.col(MARK)).drop(MARK), "silver", "orders", SPECS["order_feed"].cluster_by),
         "lineitem": lake.materialize(
-            lines.join(gone, "l_orderkey", "left_anti").select(lines.columns), "silver", "lineitem", LINES.cluster_by
+            lines.join(gone, "l_orderkey", "left_anti").select(lines.columns), "silver", "lineitem", SPECS["lineitem_feed"].cluster_by
         ),
     }
     fact = gold_tables(current_silver(spark, lake) | stored)["fact_order"]

@@ -41,17 +41,17 @@ class SilverFlow:
         return f"{self.lake.metrics_path(METRICS_TABLE)}/dataset={self.spec.source}/batch_id={batch_id}"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Rules, counts and the keyed merge for one micro-batch."""
-        batch = batch.persist()
-        try:
-            if self.spec.rules:
-                self._check(batch, batch_id)
-            kept = expect_or_drop(batch, self.spec.rules)
-            self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
-            self.publish()
-            self.snapshot.prune_own()
-        finally:
-            batch.unpersist()
+        """Rules, counts and the keyed merge for one micro-batch.
+
+        The batch's files are read twice: counting needs few columns, and a cached
+        batch would take the memory that the merge sorts in.
+        """
+        if self.spec.rules:
+            self._check(batch, batch_id)
+        kept = expect_or_drop(batch, self.spec.rules)
+        self.snapshot.merge(kept, self.spec.keys, self.spec.order_by, self.spec.cluster_by)
+        self.publish()
+        self.snapshot.prune_own()
 
     def _check(self, batch: DataFrame, batch_id: int) -> None:
         """Count the rules, store the counts, and raise if a fail rule is broken."""
