@@ -73,6 +73,15 @@ def test_no_fingerprints_are_gathered_for_a_broadcast(spark, monkeypatch):
     assert not [p for p in plans if "Broadcast" in p]
 
 
+def test_no_ids_are_gathered_to_drop_near_duplicates(spark):
+    long = " ".join(f"w{i}" for i in range(400))
+    docs = _docs(spark, [long, long, "other words stand here"])
+    for rows in (docs, docs.unionAll(docs)):
+        kept = simhash.keep_one(rows)
+        assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_one_document_of_a_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(400))
     docs = _docs(spark, [long, long, long + " end", "other words stand here", None, ""])

@@ -186,10 +186,12 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     """
     marks = stored(near_duplicates(docs, shingle_words, max_bits), "near-duplicates")
     dropped = marks.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Whole texts move only once, and no list of ids is gathered on the driver.
+    kept = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
     repeated = marks.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
+    repeated = repeated.hint("shuffle_hash")
     once = kept.join(repeated, "doc_id").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(once)
 
