@@ -34,6 +34,19 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, data_root):
         assert read[i] == library.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_learning_does_not_go_through_all_that_is_known():
+    class Known(packing._Ids):
+        def keys(self):
+            raise AssertionError("all remembered strings are read")
+
+    known, library = Known(_file()), Tokenizer.from_str(_file())
+    for words in ({b"Apple.", b"pear"}, {b"pear", b"PLUM?!", b"x1"}):
+        known.learn(words)
+    assert sorted(known) == [b"Apple.", b"PLUM?!", b"pear", b"x1"]
+    for word, ids in known.items():
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word.decode(), add_special_tokens=False).ids
+
+
 def _check_places(rows, capacity):
     spans = {}
     for row in rows:

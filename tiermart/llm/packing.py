@@ -69,6 +69,17 @@ def _encoded(tokenizer: Tokenizer, words: Collection[bytes]) -> Iterator[tuple[b
     return ((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
 
+def _encoded_letters(tokenizer: Tokenizer, words: Collection[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """The same for words of plain letters. A full stop behind each tells them apart,
+    so the tokenizer need not find out where in the string each token stands."""
+    [stop] = tokenizer.encode(".", add_special_tokens=False).ids
+    [encoded] = tokenizer.encode_batch_fast([b"".join([w + b" . " for w in words]).decode()], add_special_tokens=False)
+    ids = np.array(encoded.ids, "<u4")
+    ends = 4 * np.flatnonzero(ids == stop)
+    data = ids.tobytes()
+    return ((w, data[a:b]) for w, a, b in zip(words, [0, *(ends + 4).tolist()], ends.tolist()))
+
+
 class _Ids(dict):
     """The ids of strings without white space, as little-endian numbers.
 
@@ -84,16 +95,23 @@ class _Ids(dict):
         self.letters: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = words - self.keys()
+        # Subtracting the keys would go through all that is remembered.
+        new: Collection[bytes] = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             self.letters.clear()
             new = words
-        parts = [(w, core.lower(), w[len(core) :]) for w in new if (core := w.rstrip(MARKS)).isalpha()]
-        self.letters.update(_encoded(self.by_letters, {core for _, core, _ in parts} - self.letters.keys()))
+        parts, others = [], []
+        for word in new:
+            core = word.rstrip(MARKS)
+            if core.isalpha():
+                parts.append((word, core.lower(), word[len(core) :]))
+            else:
+                others.append(word)
+        self.letters.update(_encoded_letters(self.by_letters, {core for _, core, _ in parts if core not in self.letters}))
         marks = dict(_encoded(self.tokenizer, {mark for *_, mark in parts}))
-        self.update([(w, self.letters[core] + marks[mark]) for w, core, mark in parts])
-        self.update(_encoded(self.tokenizer, new - self.keys()))
+        self.update([(word, self.letters[core] + marks[mark]) for word, core, mark in parts])
+        self.update(_encoded(self.tokenizer, others))
 
 
 @lru_cache(1)
