@@ -261,6 +261,25 @@ def test_likelihood_is_the_sum_over_tokens():
     assert np.isclose(sum(chances), 1, atol=1e-4)
 
 
+def test_changes_are_sent_in_few_bytes_and_averaged_by_use():
+    rng, width, size = np.random.default_rng(3), language_model.WIDTH + 1, language_model.PACKED
+    rows = [np.arange(0, 2 * size + 9, 2), np.arange(0, 2 * size + 9, 3)]
+    uses = [rng.integers(1, 100, len(r)) for r in rows]
+    changes = [rng.normal(0, 1, (len(r), width)).astype(np.float32) for r in rows]
+    copies = pd.concat([frame for one in zip(rows, uses, changes) for frame in language_model.pack(*one)])
+    sent = sum(len(b) for c in ("places", "uses", "changes") for b in copies[c])
+    assert sent <= 40 * sum(map(len, rows))
+    total, n = np.zeros((3 * size, width)), np.zeros((3 * size, 1))
+    for r, u, c in zip(rows, uses, changes):
+        total[r] += u[:, None] * c
+        n[r, 0] += u
+    means = pd.concat([language_model.mean_changes(c) for _, c in copies.groupby("block")])
+    assert means["block"].tolist() == [0, 1, 2]
+    got = np.concatenate([np.frombuffer(b, "<f4").reshape(-1, width) for b in means["changes"]])
+    assert np.allclose(got, total / np.maximum(n, 1), atol=2e-3)
+    assert not list(language_model.pack(rows[0][:0], uses[0][:0], changes[0][:0]))
+
+
 def test_every_token_is_a_training_target(spark):
     text = " ".join(f"w{i}" for i in range(16))
     docs = _docs(spark, [text] * 400)
